@@ -198,7 +198,9 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
 
 
 def _basket_rows(sales: DataFrame) -> DataFrame:
-    return baskets.baskets(sales.withColumn("_item", basket_article("article")), "ticket_number", "_item")
+    """Baskets of real tickets: a line without a ticket number belongs to no basket."""
+    lines = sales.where(F.col("ticket_number").isNotNull()).withColumn("_item", basket_article("article"))
+    return baskets.baskets(lines, "ticket_number", "_item")
 
 
 def article_pairs(sales: DataFrame) -> DataFrame:
