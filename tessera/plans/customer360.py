@@ -25,6 +25,9 @@ from tessera.sources.sinks import publish_view, read_latest, upsert_latest, writ
 from tessera.sources.tables import Tables
 
 MONEY = "decimal(38,2)"
+# One customer's weekly total fits 18 digits; at that precision Spark keeps decimals in a
+# 64-bit long, so the running sums below avoid arbitrary-precision arithmetic.
+WEEK_MONEY = "decimal(18,2)"
 END_WEEK = "2024-W01"
 
 ORDER_COLUMNS = ["order_number", "fk_customer", "fk_product", "fk_order_date", "order_date", "unit_price",
@@ -186,24 +189,32 @@ def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, date
     conv = conv.withColumn("_end", F.when(F.col("next_conversion_week").isNull(), F.lit(end_idx))
                            .otherwise(F.col("_hi")))
     has_weeks = F.col("_lo").isNotNull() & F.col("_end").isNotNull() & (F.col("_lo") < F.col("_end"))
-    expanded = (conv.where(has_weeks)
-                    .withColumn("_idx", F.explode(F.sequence(F.col("_lo"), F.col("_end") - 1)))
-                    .join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
-                    .withColumn("week_counter", (F.col("_idx") - F.col("_lo") + 1).cast("int")))
+    conv = conv.where(has_weeks)
 
+    # The week expansion, the weekly join and both windows run on narrow rows; the
+    # conversion's descriptive columns are joined on once at the end, by conversion_id.
+    weeks_of = (conv.select("conversion_id", "customer_id", "sk_customer", "_lo",
+                            F.explode(F.sequence(F.col("_lo"), F.col("_end") - 1)).alias("_idx"))
+                    .join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
+                    .select("conversion_id", "customer_id", "sk_customer", "order_week",
+                            (F.col("_idx") - F.col("_lo") + 1).cast("int").alias("week_counter")))
     weekly = weekly_customer_orders(latest_orders(orders), dates)
-    rows = expanded.join(weekly, ["sk_customer", "order_week"], "left").select(
-        *CONVERSION_COLUMNS, "customer_id", "week_counter", "order_week",
+    measures = ["total_before_discounts", "total_discounts", "total_paid_in_week"]
+    rows = weeks_of.join(weekly, ["sk_customer", "order_week"], "left").select(
+        "conversion_id", "customer_id", "week_counter", "order_week",
         F.when(F.col("total_paid_in_week").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("orders_placed"),
-        *[F.coalesce(F.col(c), F.lit(0).cast(MONEY)).alias(c)
-          for c in ["total_before_discounts", "total_discounts", "total_paid_in_week"]])
+        *[F.coalesce(F.col(c), F.lit(0)).cast(WEEK_MONEY).alias(c) for c in measures])
+    # Both windows cluster by customer_id (a conversion belongs to one customer), so the
+    # rows are shuffled once and each customer's ledger stays in one task.
     rows = rows.withColumn("conversion_cumulative_revenue", F.sum("total_paid_in_week").over(
-        Window.partitionBy("conversion_id").orderBy("order_week")
+        Window.partitionBy("customer_id", "conversion_id").orderBy("order_week")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY))
     rows = rows.withColumn("lifetime_cumulative_revenue", F.sum("total_paid_in_week").over(
         Window.partitionBy("customer_id").orderBy("order_week", "conversion_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY))
-    return rows.select(*LEDGER_COLUMNS)
+    attributes = conv.select(*CONVERSION_COLUMNS)
+    rows = rows.select(*[F.col(c).cast(MONEY).alias(c) if c in measures else F.col(c) for c in rows.columns])
+    return rows.drop("customer_id").join(attributes, "conversion_id", "inner").select(*LEDGER_COLUMNS)
 
 
 def cohort_retention(ledger_rows: DataFrame) -> DataFrame:

@@ -27,10 +27,13 @@ def _next_version() -> str:
 
 
 def write_version(df: DataFrame, table_path: str) -> str:
-    """Write ``df`` as the newest version of a replace-on-each-run table."""
+    """Write ``df`` as the newest version of a replace-on-each-run table.
+
+    The rows go straight into the new ``version=<v>`` folder, so the write
+    needs no sort by a partition column and never touches older versions.
+    """
     version = _next_version()
-    (df.withColumn(VERSION_COLUMN, F.lit(version))
-       .write.mode("append").partitionBy(VERSION_COLUMN).parquet(table_path))
+    df.write.mode("errorifexists").parquet(f"{table_path}/{VERSION_COLUMN}={version}")
     return version
 
 

@@ -24,9 +24,12 @@ def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``epoch=<id>``, replacing only that partition."""
-    (df.withColumn(EPOCH, F.lit(epoch_id).cast("long")).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(path))
+    """Write one micro-batch's rows as folder ``epoch=<id>``.
+
+    A replayed micro-batch overwrites only its own folder, which this sink
+    made for the same epoch, so a retry never duplicates rows.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{EPOCH}={int(epoch_id)}")
 
 
 def epoch_sink(path: str) -> Callable[[DataFrame, int], None]:
