@@ -245,13 +245,26 @@ def lifetime_summary(orders: DataFrame, customers: DataFrame, conversions: DataF
 
 
 def order_gaps(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each order with the same customer's previous order date and the days between."""
+    """Each order with the same customer's previous order date and the days between.
+
+    Orders are ordered by date, then order number. Rather than sorting each
+    customer's orders in one window partition (one task for a guest account
+    holding a large share of all orders), the job works per customer and
+    day: the day's first order number comes from a grouped minimum
+    (combined map-side), the previous order day from a window over the
+    customer's *distinct order days*, which is bounded by the calendar.
+    An order that is not its day's first has a same-day predecessor.
+    """
     cust = customers.select("sk_customer", "customer_id")
     o = latest_orders(orders).select("order_number", "fk_customer", "order_date")
-    o = o.join(cust, o["fk_customer"] == cust["sk_customer"], "inner")
-    w = Window.partitionBy("customer_id").orderBy("order_date", "order_number")
-    prev = F.lag("order_date").over(w)
-    return o.select("order_number", "customer_id", "order_date", prev.alias("previous_order_date")).withColumn(
+    o = o.join(cust, o["fk_customer"] == cust["sk_customer"], "inner").select("order_number", "customer_id",
+                                                                               "order_date")
+    days = o.groupBy("customer_id", "order_date").agg(F.min("order_number").alias("_first"))
+    days = days.withColumn("_prev_day", F.lag("order_date").over(
+        Window.partitionBy("customer_id").orderBy("order_date")))
+    joined = o.join(days, ["customer_id", "order_date"], "inner")
+    prev = F.when(F.col("order_number") == F.col("_first"), F.col("_prev_day")).otherwise(F.col("order_date"))
+    return joined.select("order_number", "customer_id", "order_date", prev.alias("previous_order_date")).withColumn(
         "days_since_previous", F.datediff("order_date", "previous_order_date").cast("int"))
 
 

@@ -273,10 +273,16 @@ def postal_provinces(responses: DataFrame) -> DataFrame:
 
 
 def province_daily_extremes(daily: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Per province and day, the warmest and the coldest postal codes, ties kept."""
+    """Per province and day, the warmest and the coldest postal codes, ties kept.
+
+    The extremes come from a grouped max/min (combined map-side) joined back
+    on province and day, so a province holding most postal codes is not
+    sorted in one window partition; NULL temperatures never match.
+    """
     d = daily.join(provinces, "postal_code", "inner")
-    w = Window.partitionBy("province", "reading_date")
-    d = d.withColumn("_hi", F.max("max_temperature").over(w)).withColumn("_lo", F.min("min_temperature").over(w))
+    best = d.groupBy("province", "reading_date").agg(F.max("max_temperature").alias("_hi"),
+                                                    F.min("min_temperature").alias("_lo"))
+    d = d.join(best, ["province", "reading_date"], "inner")
     warm = d.where(F.col("max_temperature") == F.col("_hi")).select(
         "province", "reading_date", F.lit("warmest").alias("kind"), "postal_code",
         F.col("max_temperature").alias("temperature"))
