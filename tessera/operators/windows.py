@@ -34,16 +34,44 @@ def previous_value(df: DataFrame, value: str, partition_by: list[str], order_by:
     return df.withColumn(name, F.lag(value).over(_window(partition_by, order_by)))
 
 
-def next_strictly_later(df: DataFrame, partition_by: list[str], order_day: Column, value: Column,
-                        name: str) -> DataFrame:
-    """Smallest ``value`` among rows of the partition with a strictly later day.
-
-    ``order_day`` is an integer day number. The window runs in descending
-    day order over ``RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING``,
-    i.e. every row at least one day later. The frame only grows, so Spark
-    evaluates it in one pass instead of rescanning an unbounded-following
-    frame for each row, and same-day rows never see each other.
+def next_strictly_later(df: DataFrame, partition_by: list[str], day: str, value: str, name: str) -> DataFrame:
+    """Smallest ``value`` among rows of the partition on a strictly later ``day`` (a date column).
+
+    Rows are first reduced to one per partition key and day (a grouped
+    minimum, combined map-side), so the window only sees each key's
+    distinct days, a number bounded by the calendar however many rows a
+    hot key has. On that table the window runs in descending day order
+    over every earlier row (``UNBOUNDED PRECEDING .. 1 PRECEDING``), a
+    frame that only grows and is evaluated in one pass; the result is
+    joined back on key and day, so same-day rows never see each other.
+    As in a self-join on the key, a row with a NULL key gets NULL.
+    """
+    days = df.groupBy(*partition_by, day).agg(F.min(value).alias("_day_min"))
+    w = (Window.partitionBy(*partition_by).orderBy(F.col(day).desc())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(*partition_by, day, F.min("_day_min").over(w).alias(name))
+    return df.join(days, [*partition_by, day], "left")
+
+
+def bucketed_rank(df: DataFrame, group_by: list[str], order_col: str, name: str,
+                  bucket_width: int = 1 << 16) -> DataFrame:
+    """``RANK()`` of a long column within groups, without sorting a whole group in one task.
+
+    Values are cut into buckets of ``bucket_width``; a group's rank is the
+    number of its rows in earlier buckets (a grouped count, then a running
+    sum over the group's buckets) plus the rank within the bucket (a window
+    over group and bucket). Equal values share a bucket, so ties rank as
+    ``RANK()`` does. No window partition holds more than one bucket of one
+    group, however large the group.
     """
-    w = (Window.partitionBy(*partition_by).orderBy(order_day.desc())
-         .rangeBetween(Window.unboundedPreceding, -1))
-    return df.withColumn(name, F.min(value).over(w))
+    bucket = F.floor(F.col(order_col) / F.lit(bucket_width))
+    tagged = df.withColumn("_bucket", bucket)
+    counts = tagged.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(*group_by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.rank().over(Window.partitionBy(*group_by, "_bucket").orderBy(order_col))
+    ranked = tagged.withColumn("_within", within).alias("r")
+    match = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in group_by] + [F.col("r._bucket") == F.col("c._bucket")]
+    out = ranked.join(counts.alias("c"), match, "inner")
+    return (out.select("r.*", (F.col("c._offset") + F.col("r._within")).cast("int").alias(name))
+               .drop("_bucket", "_within"))

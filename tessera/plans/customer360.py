@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.latest import latest_per_key
-from tessera.operators.windows import next_strictly_later
+from tessera.operators.windows import bucketed_rank, next_strictly_later
 from tessera.session import new_run_dir
 from tessera.sources.sinks import publish_view, read_latest, upsert_latest, write_version
 from tessera.sources.tables import Tables
@@ -103,12 +103,11 @@ def conversions_enriched(conversions: DataFrame, customers: DataFrame, orders: D
     """
     conv = conversions.select("conversion_id", "fk_customer", "fk_product", "fk_conversion_date",
                               "conversion_date", "conversion_type", "conversion_channel", "order_number")
-    conv = next_strictly_later(conv, ["fk_customer"], F.unix_date("conversion_date"), F.col("fk_conversion_date"),
-                               "_next_date_key")
+    conv = next_strictly_later(conv, ["fk_customer"], "conversion_date", "fk_conversion_date", "_next_date_key")
     cust = customers.select("sk_customer", "customer_id", "first_name", "last_name")
     conv = conv.join(cust, conv["fk_customer"] == cust["sk_customer"], "left")
-    conv = conv.withColumn("conversion_number", F.rank().over(
-        Window.partitionBy("customer_id").orderBy("conversion_id")).cast("int"))
+    # Unknown customers form one NULL group, which can be large: rank in id buckets.
+    conv = bucketed_rank(conv, ["customer_id"], "conversion_id", "conversion_number")
     conv = week_of(conv, dates, "fk_conversion_date", "conversion_week")
     conv = week_of(conv, dates, "_next_date_key", "next_conversion_week")
     first = latest_orders(orders).select(
