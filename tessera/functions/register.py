@@ -51,3 +51,8 @@ def strict_integer(text: Column, what: str) -> Column:
     value = text.try_cast("bigint")
     return F.when(text.isNotNull() & value.isNull(),
                   F.raise_error(F.concat(F.lit(f"{what} is not a whole number: "), text))).otherwise(value)
+
+
+def lenient_integer(text: Column) -> Column:
+    """An integer from whole-number text, or from numeric text with a fraction (truncated); NULL otherwise."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").cast("bigint"))

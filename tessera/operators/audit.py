@@ -54,8 +54,8 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, distinct rows, repeated groups, extra rows and repeated first-column values.
 
-    Two shuffles: one grouping by every column, one by the first column;
-    both aggregate map-side first.
+    One shuffle of the table (grouping by every column, combined map-side);
+    the first-column count then runs on the distinct rows.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -64,10 +64,12 @@ def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("_n") > 1).alias("repeated_groups"),
     )
+    # Repeated first-column values come from the distinct rows and their counts, so the
+    # table is scanned and shuffled once for both results.
     first = df.columns[0]
-    keys = (df.where(F.col(f"`{first}`").isNotNull()).groupBy(F.col(f"`{first}`"))
-              .agg(F.count(F.lit(1)).alias("_k"))
-              .agg(F.count_if(F.col("_k") > 1).alias("key_repeats")))
+    keys = (groups.where(F.col(f"`{first}`").isNotNull()).groupBy(F.col(f"`{first}`"))
+                  .agg(F.sum("_n").alias("_k"))
+                  .agg(F.count_if(F.col("_k") > 1).alias("key_repeats")))
     # Both aggregates are single rows; stack them and fold into one row.
     both = (rows.withColumn("key_repeats", F.lit(None).cast("long"))
                 .unionByName(keys.select(F.lit(None).cast("long").alias("row_count"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.register import (LOCATION_FIELD, MONTH_FIELD, PAGE, RECORD_ID, TOTAL_FIELD, YEAR_FIELD,
-                                        month_number, strict_integer)
+                                        lenient_integer, month_number, strict_integer)
 from tessera.operators.latest import latest_per_key
 from tessera.operators.windows import trailing_mean
 from tessera.session import new_run_dir
@@ -58,7 +58,7 @@ def flatten_records(pages: DataFrame) -> DataFrame:
         F.substring_index(month_text, "/", 1).alias("month_label"),
         month_text.alias("month_name"),
         F.col(f"r.`{LOCATION_FIELD}`").alias("location"),
-        strict_integer(F.col(f"r.`{TOTAL_FIELD}`"), "total").alias("total"),
+        lenient_integer(F.col(f"r.`{TOTAL_FIELD}`")).alias("total"),
         "fetched_at", "page_id")
     return latest_per_key(typed, ["record_id"], ["fetched_at", "page_id"]).select(*RECORD_COLUMNS)
 
