@@ -52,9 +52,15 @@ TEMPERATURE = DecimalType(10, 2)
 COORDINATE = DecimalType(10, 7)
 
 
+def no_nan(value: Column) -> Column:
+    """NULL for a floating NaN (the JSON reader accepts ``NaN`` tokens); missing is always NULL."""
+    v = value.cast("double")
+    return F.nanvl(v, F.lit(None).cast("double"))
+
+
 def celsius(kelvin: Column) -> Column:
     """Kelvin minus 273.15 in floating point, rounded half away from zero to 2 places."""
-    return F.round(kelvin.cast("double") - F.lit(KELVIN_OFFSET), 2).cast(TEMPERATURE)
+    return F.round(no_nan(kelvin) - F.lit(KELVIN_OFFSET), 2).cast(TEMPERATURE)
 
 
 def is_json_object(body: Column) -> Column:

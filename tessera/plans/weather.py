@@ -21,7 +21,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
 
 from tessera.functions.calendar import epoch_to_instant, local_date, local_time_text, utc_date, utc_month
 from tessera.functions.weather import (CURRENT_TABLE, FORECAST_TABLE, HISTORY_TABLE, READING, TEMPERATURE,
-                                       TEXT_LIMITS, celsius, first_condition, is_json_object)
+                                       TEXT_LIMITS, celsius, first_condition, is_json_object, no_nan)
 from tessera.operators.latest import latest_per_key
 from tessera.session import new_run_dir
 from tessera.sources.sinks import append_typed, read_latest, text_length_violations, upsert_latest
@@ -99,13 +99,14 @@ def _measures(with_3h: bool) -> list:
         celsius(r["main"]["temp_min"]).alias("temperature_min"),
         celsius(r["main"]["temp_max"]).alias("temperature_max"),
         r["main"]["humidity"].alias("humidity"), r["visibility"].alias("visibility"),
-        r["wind"]["speed"].alias("wind_speed"), r["wind"]["gust"].alias("wind_gust"),
-        r["clouds"]["all"].alias("clouds"), r["rain"]["1h"].alias("rain_1h"),
+        no_nan(r["wind"]["speed"]).alias("wind_speed"), no_nan(r["wind"]["gust"]).alias("wind_gust"),
+        r["clouds"]["all"].alias("clouds"), no_nan(r["rain"]["1h"]).alias("rain_1h"),
     ]
     if with_3h:
-        cols += [r["rain"]["3h"].alias("rain_3h"), r["snow"]["1h"].alias("snow_1h"), r["snow"]["3h"].alias("snow_3h")]
+        cols += [no_nan(r["rain"]["3h"]).alias("rain_3h"), no_nan(r["snow"]["1h"]).alias("snow_1h"),
+                 no_nan(r["snow"]["3h"]).alias("snow_3h")]
     else:
-        cols += [r["snow"]["1h"].alias("snow_1h")]
+        cols += [no_nan(r["snow"]["1h"]).alias("snow_1h")]
     return cols
 
 
@@ -186,7 +187,7 @@ def history_candidates(responses: DataFrame) -> DataFrame:
     return r.select("postal_code", "reading_at", celsius(F.col("reading.main.temp")).alias("temperature"),
                     F.col("reading.main.humidity").alias("humidity"),
                     first_condition(F.col("reading"), "main").alias("weather"),
-                    F.col("reading.rain.1h").alias("rain_1h"), F.col("reading.snow.1h").alias("snow_1h"),
+                    no_nan(F.col("reading.rain.1h")).alias("rain_1h"), no_nan(F.col("reading.snow.1h")).alias("snow_1h"),
                     "response_id", "requested_at", "province")
 
 

@@ -150,3 +150,11 @@ def test_hourly_windows_stream_equals_batch(spark, scratch):
     batch = sorted(map(tuple, weather_stream.hourly_windows(
         weather_stream.current_observations(frame(spark, rows)), streaming=False).collect()))
     assert streamed == batch and sum(r[2] for r in streamed) == 7
+
+
+def test_nan_is_not_json(spark):
+    # NaN is not a JSON number, so such a reply is quarantined rather than loaded with NaN values.
+    body = '{"dt": 1719791700, "main": {"temp": NaN, "humidity": 5}, "wind": {"speed": NaN}, "weather": []}'
+    df = frame(spark, [response(1, "current", body)])
+    assert weather.current_load(df).count() == 0
+    assert [r.reason for r in weather.rejects(df).collect()] == ["bad_json"]
