@@ -85,8 +85,16 @@ def peak_hour(sales: DataFrame, article: str = "Traditional Baguette", month: in
 
 
 def receipts_by_quantity(sales: DataFrame) -> DataFrame:
-    """Every line, largest quantity first, NULL quantities last (a range-partitioned global sort)."""
-    return sales.select(*COLUMNS).orderBy(F.col("quantity").desc_nulls_last())
+    """Every line, largest quantity first, NULL quantities last (a range-partitioned global sort).
+
+    Most lines share a handful of quantities (1, 2, ...), so sorting on the
+    quantity alone would send each such value to a single range partition.
+    The order among equal quantities is free, so the other columns follow
+    as tie-breakers: the range partitioner can then split a common quantity
+    across many tasks.
+    """
+    ties = [F.col(c).asc_nulls_last() for c in ["sale_date", "ticket_number", "sale_time", "article", "unit_price"]]
+    return sales.select(*COLUMNS).orderBy(F.col("quantity").desc_nulls_last(), *ties)
 
 
 # ---------------------------------------------------------------- audits
