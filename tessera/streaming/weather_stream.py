@@ -88,7 +88,11 @@ def ingest_batch(batch: DataFrame, epoch_id: int, out_dir: str, tz: str = "UTC",
     ids_path = f"{out_dir}/processed_ids"
     new = weather.unique_responses(batch)
     if _exists(spark, ids_path):
-        seen = spark.read.parquet(ids_path).where(F.col(EPOCH) < F.lit(epoch_id)).select("response_id")
+        # Only the stored ids that occur in this batch matter: a semi join against the
+        # batch's ids (small, bounded by the trigger) keeps the id table from being shuffled.
+        batch_ids = new.select("response_id")
+        seen = (spark.read.parquet(ids_path).where(F.col(EPOCH) < F.lit(epoch_id)).select("response_id")
+                     .join(batch_ids, "response_id", "left_semi"))
         new = new.join(seen, "response_id", "left_anti")
     # Cut the lineage once; every write below reads the materialised batch.
     new = weather.parse(new).checkpoint(eager=True)
