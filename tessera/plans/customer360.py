@@ -94,7 +94,8 @@ def weekly_customer_orders(orders_latest: DataFrame, dates: DataFrame) -> DataFr
 # ---------------------------------------------------------------- jobs as DataFrame functions
 
 def conversions_enriched(conversions: DataFrame, customers: DataFrame, orders: DataFrame, dates: DataFrame,
-                         products: DataFrame, keep_customer_key: bool = False) -> DataFrame:
+                         products: DataFrame, keep_customer_key: bool = False,
+                         orders_latest: DataFrame | None = None) -> DataFrame:
     """Each conversion with its customer, number, weeks, next conversion week and first order.
 
     The next conversion is the smallest date key among the same customer
@@ -110,7 +111,8 @@ def conversions_enriched(conversions: DataFrame, customers: DataFrame, orders: D
     conv = bucketed_rank(conv, ["customer_id"], "conversion_id", "conversion_number")
     conv = week_of(conv, dates, "fk_conversion_date", "conversion_week")
     conv = week_of(conv, dates, "_next_date_key", "next_conversion_week")
-    first = latest_orders(orders).select(
+    latest = orders_latest if orders_latest is not None else latest_orders(orders)
+    first = latest.select(
         F.col("order_number").alias("_order"), F.col("order_number").alias("first_order_number"),
         F.col("order_date").alias("first_order_date"), F.col("fk_order_date").alias("_order_date_key"),
         F.col("unit_price").alias("first_order_unit_price"), F.col("discount_value").alias("first_order_discount"),
@@ -171,7 +173,10 @@ def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, date
     the whole calendar.
     """
     spark = conversions.sparkSession
-    conv = conversions_enriched(conversions, customers, orders, dates, products, keep_customer_key=True)
+    # One latest-load merge feeds both the first-order lookup and the weekly totals.
+    latest = latest_orders(orders)
+    conv = conversions_enriched(conversions, customers, orders, dates, products, keep_customer_key=True,
+                                orders_latest=latest)
     conv = conv.where(F.col("sk_customer").isNotNull())
 
     # Week numbers 0..W-1 in text order; W is the calendar's week count (fixed and small).
@@ -197,7 +202,7 @@ def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, date
                     .join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
                     .select("conversion_id", "customer_id", "sk_customer", "order_week",
                             (F.col("_idx") - F.col("_lo") + 1).cast("int").alias("week_counter")))
-    weekly = weekly_customer_orders(latest_orders(orders), dates)
+    weekly = weekly_customer_orders(latest, dates)
     measures = ["total_before_discounts", "total_discounts", "total_paid_in_week"]
     rows = weeks_of.join(weekly, ["sk_customer", "order_week"], "left").select(
         "conversion_id", "customer_id", "week_counter", "order_week",
