@@ -421,3 +421,20 @@ def run_ticket_value_quantiles_approx(spark, data_dir):
 
 def run_heavy_hitter_articles(spark, data_dir):
     return heavy_hitter_articles(receipts(spark, data_dir))
+
+
+def returns_by_article(sales: DataFrame) -> DataFrame:
+    """Returned lines, units and value per normalised article and month, against units sold."""
+    lines = sales.where(F.col("sale_date").isNotNull() & F.col("article").isNotNull())
+    returned = F.col("quantity") < 0
+    out = lines.groupBy(normalized("article").alias("article"), month_start("sale_date").alias("month")).agg(
+        F.count_if(returned).alias("return_lines"),
+        _sum0(F.when(returned, -F.col("quantity")), "long").alias("returned_units"),
+        _sum0(F.when(returned, -line_revenue()), MONEY).alias("return_value"),
+        _sum0(F.when(F.col("quantity") > 0, F.col("quantity")), "long").alias("sold_units"))
+    rate = F.when(F.col("sold_units") > 0, F.col("returned_units") / F.col("sold_units"))
+    return out.withColumn("return_rate", rate)
+
+
+def run_returns_by_article(spark, data_dir):
+    return returns_by_article(receipts(spark, data_dir))

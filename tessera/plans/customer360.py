@@ -458,3 +458,22 @@ def run_schema_integrity(spark, data_dir):
     t = _t(spark, data_dir)
     return schema_integrity(t.shop_orders, t.conversions, t.customer_dimension, t.product_dimension,
                             t.date_dimension)
+
+
+def order_corrections(orders: DataFrame) -> DataFrame:
+    """Orders loaded more than once at different times: first and latest paid amounts and the change.
+
+    Copies of one load (same ``loaded_at``) count once. Every measure is a
+    grouped aggregate per order, combined map-side.
+    """
+    return (orders.groupBy("order_number").agg(
+                F.count_distinct("loaded_at").alias("loads"),
+                F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("latest_loaded_at"),
+                F.min_by("price_paid", "loaded_at").alias("first_price_paid"),
+                F.max_by("price_paid", "loaded_at").alias("latest_price_paid"))
+            .where(F.col("loads") > 1)
+            .withColumn("paid_change", (F.col("latest_price_paid") - F.col("first_price_paid")).cast("decimal(13,2)")))
+
+
+def run_order_corrections(spark, data_dir):
+    return order_corrections(_t(spark, data_dir).shop_orders)

@@ -171,3 +171,11 @@ SCHEMA_INTEGRITY = "\nUNION ALL\n".join([
     _fk("conversions", "fk_conversion_date", "date_dimension", "sk_date"),
     _fk("conversions", "order_number", "shop_orders", "order_number"),
 ])
+
+ORDER_CORRECTIONS = """
+SELECT order_number, COUNT(DISTINCT loaded_at) AS loads, MIN(loaded_at) AS first_loaded_at,
+       MAX(loaded_at) AS latest_loaded_at, arg_min_null(price_paid, loaded_at) AS first_price_paid,
+       arg_max_null(price_paid, loaded_at) AS latest_price_paid,
+       CAST(arg_max_null(price_paid, loaded_at) - arg_min_null(price_paid, loaded_at) AS DECIMAL(13,2)) AS paid_change
+FROM shop_orders GROUP BY order_number HAVING COUNT(DISTINCT loaded_at) > 1
+"""

@@ -478,3 +478,20 @@ def run_temperature_quantiles_approx(spark, data_dir):
 
 def run_climate_clusters(spark, data_dir):
     return climate_clusters(_merged(spark, data_dir))
+
+
+def observation_lag(responses: DataFrame) -> DataFrame:
+    """How old current observations are when polled: per UTC request day, mean and max lag, and stale replies.
+
+    The lag is ``requested_at`` minus the observation instant, in seconds;
+    a reply is stale when its observation is more than one hour old.
+    """
+    r = readings(responses, "current")
+    lag = (F.unix_seconds("requested_at") - F.unix_seconds("reading_at")).cast("long")
+    return r.groupBy(utc_date("requested_at").alias("request_date")).agg(
+        F.count(F.lit(1)).alias("responses"), F.avg(lag.cast("double")).alias("mean_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"), F.count_if(lag > 3600).alias("stale"))
+
+
+def run_observation_lag(spark, data_dir):
+    return observation_lag(responses_table(spark, data_dir))

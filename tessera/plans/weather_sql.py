@@ -211,3 +211,11 @@ WHERE length(city) > 30
 UNION ALL SELECT postal_code, city, province, latitude, longitude, 'repeated_postal_code' FROM postal_locations
 WHERE postal_code IN (SELECT postal_code FROM rep)
 """
+
+OBSERVATION_LAG = _READINGS + """
+SELECT CAST(requested_at AS DATE) AS request_date, COUNT(*) AS responses,
+       AVG(CAST(floor(epoch(requested_at)) - epoch(reading_at) AS DOUBLE)) AS mean_lag_seconds,
+       MAX(CAST(floor(epoch(requested_at)) - epoch(reading_at) AS BIGINT)) AS max_lag_seconds,
+       COUNT(*) FILTER (WHERE floor(epoch(requested_at)) - epoch(reading_at) > 3600) AS stale
+FROM flat WHERE endpoint = 'current' GROUP BY 1
+"""

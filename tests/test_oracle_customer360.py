@@ -20,6 +20,7 @@ CASES = [
     (c360.run_product_weekly_revenue, sql.PRODUCT_WEEKLY_REVENUE),
     (c360.run_order_consistency, sql.ORDER_CONSISTENCY),
     (c360.run_schema_integrity, sql.SCHEMA_INTEGRITY),
+    (c360.run_order_corrections, sql.ORDER_CORRECTIONS),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (weather_stream.run_hourly_stream_windows, sql.HOURLY_STREAM_WINDOWS),
     (weather_stream.run_stream_ingest, sql.STREAM_INGEST),
     (locations.run_validate, sql.POSTAL_LOCATIONS_VALIDATE),
+    (weather.run_observation_lag, sql.OBSERVATION_LAG),
 ]
 
 
