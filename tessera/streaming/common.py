@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +25,27 @@ def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     return reader.parquet(source)
 
 
+ATTEMPT = "attempt"
+
+
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows as folder ``epoch=<id>``.
+    """Write one micro-batch's rows into a new folder ``epoch=<id>/attempt=<a>``.
 
-    A replayed micro-batch overwrites only its own folder, which this sink
-    made for the same epoch, so a retry never duplicates rows.
+    Nothing is overwritten or deleted. A micro-batch replayed after a
+    failure writes a second, identical attempt; readers keep exactly one
+    attempt per epoch (the newest), so a replay never duplicates rows. A
+    write that failed midway leaves no data files, since Spark's commit
+    protocol only publishes files of a finished job.
     """
-    df.write.mode("overwrite").parquet(f"{path}/{EPOCH}={int(epoch_id)}")
+    attempt = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{EPOCH}={int(epoch_id)}/{ATTEMPT}={attempt}")
+
+
+def committed(spark: SparkSession, path: str) -> DataFrame:
+    """All rows written under ``path``, keeping only the newest attempt of each epoch."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy(EPOCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return rows.join(newest, [EPOCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def epoch_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -44,7 +60,7 @@ def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     from tessera.operators.latest import latest_per_key
 
     updates = spark.read.parquet(path)
-    return latest_per_key(updates, keys, [EPOCH]).drop(EPOCH)
+    return latest_per_key(updates, keys, [EPOCH, ATTEMPT]).drop(EPOCH, ATTEMPT)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tessera.functions.weather import celsius
 from tessera.plans import weather
 from tessera.session import new_run_dir
-from tessera.streaming.common import (EPOCH, epoch_sink, file_stream, latest_updates, run_available, table_glob,
-                                      write_epoch)
+from tessera.streaming.common import (EPOCH, committed, epoch_sink, file_stream, latest_updates, run_available,
+                                      table_glob, write_epoch)
 
 # Observations may land this long after their hour and must still count.
 LATE_ALLOWANCE = "12 days"
@@ -114,13 +114,13 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, schema, max_fil
 
 def ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per endpoint: good responses loaded, rows appended and responses rejected so far."""
-    ids = spark.read.parquet(f"{out_dir}/processed_ids").groupBy("endpoint").agg(
+    ids = committed(spark, f"{out_dir}/processed_ids").groupBy("endpoint").agg(
         F.count_if(F.col("reason").isNull()).alias("responses_loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("responses_rejected"))
     rows = None
     for endpoint in ENDPOINTS:
         path = f"{out_dir}/weather_{endpoint}"
-        counted = (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_loaded"))
+        counted = (committed(spark, path).agg(F.count(F.lit(1)).alias("rows_loaded"))
                    .select(F.lit(endpoint).alias("endpoint"), "rows_loaded")) if _exists(spark, path) else None
         if counted is not None:
             rows = counted if rows is None else rows.unionByName(counted)

@@ -158,3 +158,14 @@ def test_nan_is_not_json(spark):
     df = frame(spark, [response(1, "current", body)])
     assert weather.current_load(df).count() == 0
     assert [r.reason for r in weather.rejects(df).collect()] == ["bad_json"]
+
+
+def test_replayed_micro_batch_is_counted_once(spark, scratch):
+    batch = frame(spark, [response(1, "current", reading(1719791700)), response(2, "history", None, status=None)])
+    out = os.path.join(scratch, "out")
+    weather_stream.ingest_batch(batch, 0, out)
+    weather_stream.ingest_batch(batch, 0, out)
+    weather_stream.ingest_batch(batch, 1, out)
+    got = {r.endpoint: (r.responses_loaded, r.rows_loaded, r.responses_rejected)
+           for r in weather_stream.ingest_summary(spark, out).collect()}
+    assert got == {"current": (1, 1, 0), "history": (0, 0, 1)}
