@@ -150,12 +150,13 @@ def quality_report(sales: DataFrame) -> DataFrame:
     return totals.select(F.inline(pairs))
 
 
-def clean_receipts(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with ``reason``) after collapsing exact repeats.
+def checked_receipts(sales: DataFrame) -> DataFrame:
+    """Distinct receipt rows with ``reason`` (NULL when clean) and ``outcome``.
 
-    A distinct row is quarantined for the first failing check: a NULL in
-    any column, quantity <= 0, unit_price <= 0, or the placeholder article.
-    Clean rows get their article trimmed and upper-cased.
+    Exact repeats collapse first. A distinct row is quarantined for the
+    first failing check: a NULL in any column, quantity <= 0,
+    unit_price <= 0, or the placeholder article. Clean rows get their
+    article trimmed and upper-cased; quarantined rows keep it as found.
     """
     distinct = sales.select(*COLUMNS).distinct()
     reason = (F.when(audit.any_null(COLUMNS), F.lit("null_value"))
@@ -163,23 +164,31 @@ def clean_receipts(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
                .when(F.col("unit_price") <= 0, F.lit("nonpositive_price"))
                .when(F.trim("article") == F.lit(PLACEHOLDER_ARTICLE), F.lit("placeholder_article")))
     tagged = distinct.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).select(
-        *[normalized("article").alias("article") if c == "article" else F.col(c) for c in COLUMNS])
-    quarantine = tagged.where(F.col("reason").isNotNull())
+    is_clean = F.col("reason").isNull()
+    return tagged.select(
+        *[F.when(is_clean, normalized("article")).otherwise(F.col("article")).alias("article") if c == "article"
+          else F.col(c) for c in COLUMNS],
+        "reason", F.when(is_clean, F.lit("clean")).otherwise(F.lit("quarantined")).alias("outcome"))
+
+
+def clean_receipts(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with ``reason``); see ``checked_receipts``."""
+    checked = checked_receipts(sales)
+    clean = checked.where(F.col("outcome") == "clean").select(*COLUMNS)
+    quarantine = checked.where(F.col("outcome") == "quarantined").select(*COLUMNS, "reason")
     return clean, quarantine
 
 
 def write_clean_receipts(spark: SparkSession, sales: DataFrame, out_dir: str) -> DataFrame:
-    """Write the clean table and the quarantine (with reasons); return the clean table as stored.
+    """Write the clean rows and the quarantined rows (with reasons) in one pass; return the clean table.
 
-    The distinct rows are checkpointed once, so the two writes share one
-    shuffle and the lineage is cut.
+    Both outcomes come from one shuffle (the de-duplication) and one write,
+    partitioned by ``outcome``: ``outcome=clean`` is the clean table and
+    ``outcome=quarantined`` the quarantine, each a new version per run.
     """
-    distinct = sales.select(*COLUMNS).distinct().checkpoint(eager=True)
-    clean, quarantine = clean_receipts(distinct)
-    version = write_version(clean, f"{out_dir}/clean_receipts")
-    write_version(quarantine, f"{out_dir}/quarantined_receipts")
-    return read_latest(spark, f"{out_dir}/clean_receipts", version)
+    table = f"{out_dir}/bakery_receipts_checked"
+    version = write_version(checked_receipts(sales), table, partition_by=["outcome"])
+    return spark.read.parquet(f"{table}/version={version}/outcome=clean").select(*COLUMNS)
 
 
 # ---------------------------------------------------------------- tickets and baskets

@@ -26,14 +26,17 @@ def _next_version() -> str:
     return time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_path: str) -> str:
+def write_version(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the newest version of a replace-on-each-run table.
 
     The rows go straight into the new ``version=<v>`` folder, so the write
-    needs no sort by a partition column and never touches older versions.
+    needs no sort by a version column and never touches older versions.
     """
     version = _next_version()
-    df.write.mode("errorifexists").parquet(f"{table_path}/{VERSION_COLUMN}={version}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_path}/{VERSION_COLUMN}={version}")
     return version
 
 
