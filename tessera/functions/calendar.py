@@ -54,7 +54,3 @@ def local_date(ts: Column | str, tz: str) -> Column:
 def local_time_text(ts: Column | str, tz: str) -> Column:
     """``HH:mm:ss`` of an instant in zone ``tz``."""
     return F.date_format(local_wall_clock(ts, tz), "HH:mm:ss")
-
-
-def epoch_hours(ts: Column | str) -> Column:
-    return F.floor(F.unix_seconds(_c(ts)) / F.lit(SECONDS_PER_HOUR))

@@ -21,8 +21,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
     row = F.struct(*[F.col(c) for c in df.columns])
     rank = F.struct(*[_col(o) for o in order])
     return df.groupBy(*keys).agg(F.max_by(row, rank).alias("_latest")).select("_latest.*")
-
-
-def collapse_copies(df: DataFrame, key: str) -> DataFrame:
-    """Drop rows repeating ``key`` when such rows are known to be identical copies."""
-    return df.dropDuplicates([key])

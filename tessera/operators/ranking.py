@@ -20,13 +20,3 @@ def top_k_with_ties(df: DataFrame, partition_by: list[str], order_by: list[Colum
     is cut to its top rows before the full window sort.
     """
     return with_rank(df, partition_by, order_by, name).where(F.col(name) <= F.lit(k))
-
-
-def rows_matching_extreme(df: DataFrame, group_by: list[str], value: str, kind: str = "max") -> DataFrame:
-    """Rows whose ``value`` equals the group's maximum (or minimum); ties all kept.
-
-    NULL values never win. The extreme is a windowed aggregate over the group.
-    """
-    w = Window.partitionBy(*group_by)
-    best = F.max(value).over(w) if kind == "max" else F.min(value).over(w)
-    return df.withColumn("_best", best).where(F.col(value) == F.col("_best")).drop("_best")

@@ -10,7 +10,6 @@ says otherwise. Revenue is ``quantity * unit_price`` in exact decimals.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from tessera.operators.gapfill import date_spine, fill_dates
 from tessera.operators.ranking import top_k_with_ties, with_rank
 from tessera.operators.windows import running_sum, trailing_mean
 from tessera.session import new_run_dir
-from tessera.sources.sinks import read_latest, write_version
+from tessera.sources.sinks import write_version
 from tessera.sources.tables import read_table
 
 COLUMNS = ["sale_date", "sale_time", "ticket_number", "article", "quantity", "unit_price", "sale_datetime"]

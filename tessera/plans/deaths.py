@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tessera.functions.register import (LOCATION_FIELD, MONTH_FIELD, PAGE, RECORD_ID, TOTAL_FIELD, YEAR_FIELD,
                                         lenient_integer, month_number, strict_integer)
 from tessera.operators.latest import latest_per_key
-from tessera.operators.windows import trailing_mean
 from tessera.session import new_run_dir
 from tessera.sources.sinks import read_latest, write_version
 from tessera.sources.tables import read_table

@@ -67,3 +67,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused output folder for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/tessera-runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``cores`` executor cores.
+
+    Scans split into ``partition_bytes`` pieces; the shuffle starts with
+    enough partitions for that many bytes each (at least two waves of the
+    cores) and adaptive execution coalesces small ones and splits skewed
+    join partitions at run time. Pass the result as ``extra`` to
+    ``build_session`` or set it on the cluster.
+    """
+    initial = max(2 * cores, -(-input_bytes // partition_bytes))
+    initial = min(initial, 200_000)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    }
