@@ -253,7 +253,9 @@ def forecast_accuracy(responses: DataFrame, merged: DataFrame) -> DataFrame:
     o = merged.select("postal_code", "reading_at", F.col("temperature").alias("observed")).where(
         F.col("observed").isNotNull())
     pairs = f.join(o, ["postal_code", "reading_at"], "inner")
-    lead = F.floor((F.unix_seconds("reading_at") - F.unix_seconds("requested_at")) / F.lit(3600)).cast("int")
+    # Whole hours between the run clock and the reading, at microsecond precision, rounded down.
+    micros = F.unix_micros("reading_at") - F.unix_micros("requested_at")
+    lead = F.floor(micros / F.lit(3_600_000_000)).cast("int")
     diff = (F.col("temperature") - F.col("observed")).cast("double")
     return pairs.groupBy(lead.alias("lead_hours")).agg(
         F.count(F.lit(1)).alias("pairs"), F.avg(diff).alias("mean_error"), F.avg(F.abs(diff)).alias("mean_abs_error"))

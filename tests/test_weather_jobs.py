@@ -169,3 +169,13 @@ def test_replayed_micro_batch_is_counted_once(spark, scratch):
     got = {r.endpoint: (r.responses_loaded, r.rows_loaded, r.responses_rejected)
            for r in weather_stream.ingest_summary(spark, out).collect()}
     assert got == {"current": (1, 1, 0), "history": (0, 0, 1)}
+
+
+def test_lead_hours_round_down_at_microsecond_precision(spark):
+    requested = dt.datetime(2024, 7, 1, 0, 0, 0, 500000, tzinfo=dt.timezone.utc)
+    forecast = response(1, "forecast", {"list": [reading(1719795600)]}, requested=requested)
+    history = response(2, "history", {"list": [reading(1719795600, temp=290.0)]},
+                       requested=requested + dt.timedelta(hours=2))
+    df = frame(spark, [forecast, history])
+    got = [(r.lead_hours, r.pairs) for r in weather.forecast_accuracy(df, weather.merged_history(df)).collect()]
+    assert got == [(0, 1)]
