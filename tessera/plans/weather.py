@@ -23,7 +23,7 @@ from tessera.functions.calendar import epoch_to_instant, local_date, local_time_
 from tessera.functions.weather import (CURRENT_TABLE, FORECAST_TABLE, HISTORY_TABLE, READING, TEMPERATURE,
                                        TEXT_LIMITS, celsius, first_condition, is_json_object, no_nan)
 from tessera.operators.latest import latest_per_key
-from tessera.session import new_run_dir
+from tessera.session import new_run_dir, use_utc
 from tessera.sources.sinks import append_typed, read_latest, text_length_violations, upsert_latest
 from tessera.sources.tables import read_table
 
@@ -391,6 +391,8 @@ def climate_clusters(merged: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 # ---------------------------------------------------------------- jobs on a data folder
 
 def responses_table(spark, data_dir):
+    """The landed replies; the session clock is pinned to UTC, in which request days are defined."""
+    use_utc(spark)
     return read_table(spark, data_dir, "weather_responses")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.weather import celsius
 from tessera.plans import weather
-from tessera.session import new_run_dir
+from tessera.session import new_run_dir, use_utc
 from tessera.streaming.common import (EPOCH, committed, epoch_sink, file_stream, latest_updates, run_available,
                                       table_glob, write_epoch)
 
@@ -17,6 +17,7 @@ ENDPOINTS = ["current", "forecast", "history"]
 
 
 def _schema(spark: SparkSession, data_dir: str):
+    use_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/weather_responses.parquet").schema
 
 
