@@ -205,3 +205,23 @@ def test_forecast_beats_seasonal_naive_on_held_out_weeks(spark, sf001):
     assert all(r.predicted_quantity >= 0 for r in out)
     last = sales.agg(F.max("sale_date")).first()[0]
     assert {r.forecast_date for r in out} == {last + dt.timedelta(days=i) for i in range(1, 15)}
+
+
+def test_hourly_stream_counts_late_lines_across_restarts(spark, scratch):
+    import os
+
+    from tessera.streaming import bakery_stream
+
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    first = ROWS[:6]
+    late = [_row("2021-07-03", "11:45:00", 8, "LATE BUN", 2, "0.50"), _row(None, None, 9, "X", 1, "1.00")]
+    spark.createDataFrame(first, SCHEMA).write.parquet(os.path.join(landing, "part=1"))
+    bakery_stream.start_hourly_revenue(spark, landing + "/*", out, spark.createDataFrame([], SCHEMA).schema)
+    spark.createDataFrame(ROWS[6:] + late, SCHEMA).write.parquet(os.path.join(landing, "part=2"))
+    bakery_stream.start_hourly_revenue(spark, landing + "/*", out, spark.createDataFrame([], SCHEMA).schema)
+    bakery_stream.start_hourly_revenue(spark, landing + "/*", out, spark.createDataFrame([], SCHEMA).schema)
+    streamed = sorted(map(tuple, bakery_stream.hourly_revenue_result(spark, out).collect()))
+    batch = sorted(map(tuple, bakery_stream.hourly_totals(spark.createDataFrame(ROWS + late, SCHEMA)).collect()))
+    assert streamed == batch
+    eleven = [r for r in streamed if r[0] == dt.datetime(2021, 7, 3, 11)]
+    assert eleven == [(dt.datetime(2021, 7, 3, 11), 2, 6, Decimal("5.80"))]
