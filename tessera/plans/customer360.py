@@ -195,30 +195,36 @@ def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, date
     has_weeks = F.col("_lo").isNotNull() & F.col("_end").isNotNull() & (F.col("_lo") < F.col("_end"))
     conv = conv.where(has_weeks)
 
-    # The week expansion, the weekly join and both windows run on narrow rows; the
-    # conversion's descriptive columns are joined on once at the end, by conversion_id.
-    weeks_of = (conv.select("conversion_id", "customer_id", "sk_customer", "_lo",
-                            F.explode(F.sequence(F.col("_lo"), F.col("_end") - 1)).alias("_idx"))
-                    .join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
-                    .select("conversion_id", "customer_id", "sk_customer", "order_week",
-                            (F.col("_idx") - F.col("_lo") + 1).cast("int").alias("week_counter")))
+    # Each customer's weekly order totals travel as one small map keyed by (customer key,
+    # week): at most one entry per calendar week and customer version. Joining it to the
+    # conversions by customer_id is the only shuffle; the period expansion happens after
+    # it, so the expanded ledger rows are never shuffled, and both windows find the rows
+    # already clustered by customer_id.
     weekly = weekly_customer_orders(latest, dates)
     measures = ["total_before_discounts", "total_discounts", "total_paid_in_week"]
-    rows = weeks_of.join(weekly, ["sk_customer", "order_week"], "left").select(
-        "conversion_id", "customer_id", "week_counter", "order_week",
-        F.when(F.col("total_paid_in_week").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("orders_placed"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast(WEEK_MONEY).alias(c) for c in measures])
-    # Both windows cluster by customer_id (a conversion belongs to one customer), so the
-    # rows are shuffled once and each customer's ledger stays in one task.
+    cust = customers.select(F.col("sk_customer").alias("_sk"), F.col("customer_id").alias("_cid"))
+    maps = (weekly.join(cust, weekly["sk_customer"] == cust["_sk"], "inner")
+                  .groupBy(F.col("_cid").alias("customer_id"))
+                  .agg(F.map_from_entries(F.collect_list(F.struct(
+                      F.struct("sk_customer", "order_week").alias("k"),
+                      F.struct(*[F.col(c).cast(WEEK_MONEY).alias(c) for c in measures]).alias("v"))))
+                   .alias("_weeks")))
+    conv = conv.join(maps, "customer_id", "left")
+    expanded = (conv.withColumn("_idx", F.explode(F.sequence(F.col("_lo"), F.col("_end") - 1)))
+                    .join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
+                    .withColumn("week_counter", (F.col("_idx") - F.col("_lo") + 1).cast("int")))
+    week = F.element_at(F.col("_weeks"), F.struct(F.col("sk_customer"), F.col("order_week")))
+    rows = expanded.select(
+        *CONVERSION_COLUMNS, "week_counter", "order_week",
+        F.when(week.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("orders_placed"),
+        *[F.coalesce(week[c], F.lit(0).cast(WEEK_MONEY)).alias(c) for c in measures])
     rows = rows.withColumn("conversion_cumulative_revenue", F.sum("total_paid_in_week").over(
         Window.partitionBy("customer_id", "conversion_id").orderBy("order_week")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY))
     rows = rows.withColumn("lifetime_cumulative_revenue", F.sum("total_paid_in_week").over(
         Window.partitionBy("customer_id").orderBy("order_week", "conversion_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY))
-    attributes = conv.select(*CONVERSION_COLUMNS)
-    rows = rows.select(*[F.col(c).cast(MONEY).alias(c) if c in measures else F.col(c) for c in rows.columns])
-    return rows.drop("customer_id").join(attributes, "conversion_id", "inner").select(*LEDGER_COLUMNS)
+    return rows.select(*[F.col(c).cast(MONEY).alias(c) if c in measures else F.col(c) for c in LEDGER_COLUMNS])
 
 
 def cohort_retention(ledger_rows: DataFrame) -> DataFrame:
