@@ -140,23 +140,24 @@ def weekly_history(customers: DataFrame, orders: DataFrame, dates: DataFrame) ->
     """Every customer key and calendar week, zero-filled, with an ordered-that-week flag.
 
     The output is by definition the full customer-by-week grid. Each
-    customer key expands to the calendar's week numbers where the customer
-    rows already live (a generator, no shuffle), the labels come from the
-    broadcast week numbering, and the order aggregate, which only has rows
-    for weeks with orders, is joined on both keys.
+    customer key's weeks with orders travel as one small map (at most one
+    entry per calendar week), joined to the distinct customer keys; only
+    then does each key expand to the calendar's week numbers with a
+    generator and look its totals up, so the grid itself is never shuffled.
     """
     n_weeks = distinct_weeks(dates).count()
-    keys = customers.select("sk_customer").distinct()
-    grid = (keys.withColumn("_idx", F.explode(F.sequence(F.lit(0), F.lit(n_weeks - 1))))
-                .join(numbered_weeks(dates).withColumnRenamed("year_week", "order_week"), "_idx")
-                .drop("_idx"))
+    measures = ["total_before_discounts", "total_discounts", "total_paid_in_week"]
     weekly = weekly_customer_orders(latest_orders(orders), dates)
-    joined = grid.join(weekly, ["sk_customer", "order_week"], "left")
-    return joined.select(
+    maps = weekly.groupBy("sk_customer").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.col("order_week").alias("k"), F.struct(*measures).alias("v")))).alias("_weeks"))
+    keys = customers.select("sk_customer").distinct().join(maps, "sk_customer", "left")
+    grid = (keys.withColumn("_idx", F.explode(F.sequence(F.lit(0), F.lit(n_weeks - 1))))
+                .join(numbered_weeks(dates).withColumnRenamed("year_week", "order_week"), "_idx"))
+    week = F.element_at(F.col("_weeks"), F.col("order_week"))
+    return grid.select(
         "sk_customer", "order_week",
-        F.when(F.col("total_paid_in_week").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("orders_placed"),
-        *[F.coalesce(F.col(c), F.lit(0).cast(MONEY)).alias(c)
-          for c in ["total_before_discounts", "total_discounts", "total_paid_in_week"]])
+        F.when(week.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("orders_placed"),
+        *[F.coalesce(week[c], F.lit(0)).cast(MONEY).alias(c) for c in measures])
 
 
 def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, dates: DataFrame,
