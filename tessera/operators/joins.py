@@ -1,0 +1,23 @@
+"""Broadcast a join side only behind a measured bound on its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may have. A dimension row here is a key and a label or
+# two (well under 64 bytes), so the bound keeps a broadcast table near 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check is one action that stops reading after ``max_rows + 1`` rows,
+    so it stays cheap even on a large input. Past the bound no hint is set:
+    Spark plans a shuffle join, and adaptive execution can still switch to a
+    broadcast if the side measures small at run time.
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side

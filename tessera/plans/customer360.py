@@ -7,10 +7,11 @@ an order after a long gap). Dimensions: ``customer_dimension`` (versioned by
 ``year_week`` labels that sort as text) and ``product_dimension``.
 
 Orders always count once, in their latest load. The calendar and the
-product list are fixed-size dimensions and are broadcast; everything that
-grows with the business (customers, orders, conversions) is joined by
-shuffle, and adaptive execution may still broadcast a side it measures as
-small at run time.
+product list are dimensions: each is broadcast after a row count shows it is
+under a fixed bound, and joined by shuffle past it. Everything that grows
+with the business (customers, orders, conversions) is joined by shuffle, and
+adaptive execution may still broadcast a side it measures as small at run
+time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.latest import latest_per_key
 from tessera.operators.windows import bucketed_rank, next_strictly_later
 from tessera.session import new_run_dir
@@ -52,8 +54,8 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 
 
 def calendar_weeks(dates: DataFrame) -> DataFrame:
-    """``sk_date -> year_week`` for joins; the calendar is a fixed dimension, safe to broadcast."""
-    return F.broadcast(dates.select("sk_date", "year_week"))
+    """``sk_date -> year_week`` for joins, broadcast when the calendar is under the size bound."""
+    return broadcast_if_small(dates.select("sk_date", "year_week"))
 
 
 def week_of(df: DataFrame, dates: DataFrame, key: str, name: str) -> DataFrame:
@@ -119,21 +121,22 @@ def conversions_enriched(conversions: DataFrame, customers: DataFrame, orders: D
         F.col("price_paid").alias("first_order_total_paid"))
     conv = conv.join(first, conv["order_number"] == first["_order"], "left")
     conv = week_of(conv, dates, "_order_date_key", "first_order_week")
-    prod = F.broadcast(products.select(F.col("sk_product").alias("_product"),
-                                       F.col("product_name").alias("first_order_product")))
+    prod = broadcast_if_small(products.select(F.col("sk_product").alias("_product"),
+                                              F.col("product_name").alias("first_order_product")))
     conv = conv.join(prod, conv["fk_product"] == prod["_product"], "left")
     extra = ["sk_customer"] if keep_customer_key else []
     return conv.select(*CONVERSION_COLUMNS, *extra)
 
 
 def numbered_weeks(dates: DataFrame) -> DataFrame:
-    """Distinct calendar weeks numbered 0..W-1 in label order, broadcast for joins.
+    """Distinct calendar weeks numbered 0..W-1 in label order, broadcast for joins when small.
 
-    The calendar is a fixed dimension (a few hundred weeks), so the global
-    numbering window and the broadcast are bounded.
+    A calendar has about 52 weeks a year, so the global numbering window
+    sees a few thousand rows at most.
     """
     weeks = distinct_weeks(dates)
-    return F.broadcast(weeks.withColumn("_idx", (F.row_number().over(Window.orderBy("year_week")) - 1).cast("int")))
+    return broadcast_if_small(weeks.withColumn("_idx", (F.row_number().over(Window.orderBy("year_week")) - 1)
+                                               .cast("int")))
 
 
 def weekly_history(customers: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFrame:
@@ -323,7 +326,7 @@ def product_weekly_revenue(orders: DataFrame, products: DataFrame, dates: DataFr
         F.coalesce(F.sum("unit_price"), F.lit(0)).cast(MONEY).alias("gross"),
         F.coalesce(F.sum("discount_value"), F.lit(0)).cast(MONEY).alias("discounts"),
         F.coalesce(F.sum("price_paid"), F.lit(0)).cast(MONEY).alias("paid"))
-    prod = F.broadcast(products.select(F.col("sk_product").alias("_p"), "product_name"))
+    prod = broadcast_if_small(products.select(F.col("sk_product").alias("_p"), "product_name"))
     per = per.join(prod, per["fk_product"] == prod["_p"], "left")
     per = per.withColumn("paid_rank", F.rank().over(Window.partitionBy("year_week").orderBy(F.col("paid").desc()))
                          .cast("int"))
@@ -371,8 +374,8 @@ def schema_integrity(orders: DataFrame, conversions: DataFrame, customers: DataF
         return df.select(F.col(col).alias(name)).distinct().withColumn(f"{name}_hit", F.lit(True))
 
     cust = keyset(customers, "sk_customer", "_c")
-    prod = F.broadcast(keyset(products, "sk_product", "_p"))
-    day = F.broadcast(keyset(dates, "sk_date", "_d"))
+    prod = broadcast_if_small(keyset(products, "sk_product", "_p"))
+    day = broadcast_if_small(keyset(dates, "sk_date", "_d"))
     order_keys = keyset(orders, "order_number", "_o")
     o = orders.select("fk_customer", "fk_product", "fk_order_date")
     c = conversions.select("fk_customer", "fk_product", "fk_conversion_date", "order_number")
