@@ -253,6 +253,34 @@ def weekday_hour_profile(sales: DataFrame) -> DataFrame:
         _sum0(line_revenue(), MONEY).alias("revenue"))
 
 
+def ticket_value_by_weekday_hour(sales: DataFrame) -> DataFrame:
+    """Mean ticket value, basket size and units by ISO weekday and hour of the ticket, for staffing.
+
+    Each ticket (non-NULL number) is reduced to one row first: its earliest
+    ``sale_datetime``, net value (returns subtract), distinct normalised
+    articles and units. Tickets with no known time are left out. Means are
+    exact totals divided by the ticket count, so they do not depend on the
+    order in which partitions are combined.
+    """
+    tickets = (sales.where(F.col("ticket_number").isNotNull())
+                    .groupBy("ticket_number")
+                    .agg(F.min("sale_datetime").alias("_at"),
+                         _sum0(line_revenue(), MONEY).alias("_value"),
+                         F.count_distinct(normalized("article")).alias("_size"),
+                         _sum0("quantity", "long").alias("_units"))
+                    .where(F.col("_at").isNotNull()))
+    per = tickets.groupBy(iso_weekday(F.to_date("_at")).alias("weekday"), F.hour("_at").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.sum("_value").cast(MONEY).alias("total_value"),
+        F.sum("_size").alias("_sizes"),
+        F.sum("_units").alias("_units"))
+    n = F.col("tickets").cast("double")
+    return per.select("weekday", "hour", "tickets", "total_value",
+                      (F.col("total_value").cast("double") / n).alias("mean_ticket_value"),
+                      (F.col("_sizes").cast("double") / n).alias("mean_basket_size"),
+                      (F.col("_units").cast("double") / n).alias("mean_units"))
+
+
 def article_running_revenue(sales: DataFrame) -> DataFrame:
     """Monthly units and revenue per normalised article, with cumulative revenue to date."""
     monthly = (sales.where(F.col("sale_date").isNotNull())
@@ -403,6 +431,10 @@ def run_weekday_hour_profile(spark, data_dir):
     return weekday_hour_profile(receipts(spark, data_dir))
 
 
+def run_ticket_value_by_weekday_hour(spark, data_dir):
+    return ticket_value_by_weekday_hour(receipts(spark, data_dir))
+
+
 def run_article_running_revenue(spark, data_dir):
     return article_running_revenue(receipts(spark, data_dir))
 

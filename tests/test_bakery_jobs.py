@@ -225,3 +225,25 @@ def test_hourly_stream_counts_late_lines_across_restarts(spark, scratch):
     assert streamed == batch
     eleven = [r for r in streamed if r[0] == dt.datetime(2021, 7, 3, 11)]
     assert eleven == [(dt.datetime(2021, 7, 3, 11), 2, 6, Decimal("5.80"))]
+
+
+def test_ticket_value_by_weekday_hour_counts_each_ticket_once(spark):
+    rows = ROWS + [
+        _row("2021-07-03", "11:40:00", 6, " traditional baguette", 2, "1.20"),
+        _row("2021-07-03", "11:40:00", 6, "TRADITIONAL BAGUETTE ", -1, "1.20"),
+        _row(None, None, 7, "A", 1, "1.00"),
+        _row("2021-07-03", "11:00:00", None, "A", 1, "1.00"),
+    ]
+    got = {(r.weekday, r.hour): r for r in
+           bakery.ticket_value_by_weekday_hour(spark.createDataFrame(rows, SCHEMA)).collect()}
+    # 2021-07-03 is a Saturday (6), 2021-12-04 a Saturday, 2021-12-05 a Sunday (7), 2022-07-02 a Saturday.
+    assert set(got) == {(6, 11), (6, 9), (6, 8), (7, 10)}
+    sat11 = got[(6, 11)]
+    # Tickets 1 (4.80), 3 (1.30) and 6 (one article after normalising, 2 - 1 units, 1.20).
+    assert sat11.tickets == 3 and sat11.total_value == Decimal("7.30")
+    assert sat11.mean_ticket_value == pytest.approx(7.30 / 3)
+    assert sat11.mean_basket_size == pytest.approx(1.0)
+    assert sat11.mean_units == pytest.approx((4 + 1 + 1) / 3)
+    sat8 = got[(6, 8)]
+    assert (sat8.tickets, sat8.total_value, sat8.mean_basket_size) == (1, Decimal("16.00"), 5.0)
+    assert got[(7, 10)].total_value == Decimal("-1.50")
