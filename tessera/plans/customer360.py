@@ -48,9 +48,16 @@ LEDGER_COLUMNS = CONVERSION_COLUMNS + ["week_counter", "order_week", "orders_pla
 
 # ---------------------------------------------------------------- building blocks
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """One row per order_number: its load with the greatest ``loaded_at``."""
-    return latest_per_key(orders.select(*ORDER_COLUMNS), ["order_number"], ["loaded_at"])
+def latest_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per order_number: its load with the greatest ``loaded_at``.
+
+    ``columns`` names the order columns a job needs (``order_number`` and
+    ``loaded_at`` always come along). The latest row travels through the
+    aggregate as one struct, which column pruning cannot see into, so asking
+    only for the columns used keeps the scan and the shuffle narrow.
+    """
+    cols = ORDER_COLUMNS if columns is None else list(dict.fromkeys(["order_number", *columns, "loaded_at"]))
+    return latest_per_key(orders.select(*cols), ["order_number"], ["loaded_at"])
 
 
 def calendar_weeks(dates: DataFrame) -> DataFrame:
@@ -79,6 +86,9 @@ def current_customers(customers: DataFrame) -> DataFrame:
                           [F.col("valid_to").isNull(), "valid_from", "sk_customer"])
 
 
+WEEKLY_ORDER_COLUMNS = ["fk_customer", "fk_order_date", "unit_price", "discount_value", "price_paid"]
+
+
 def weekly_customer_orders(orders_latest: DataFrame, dates: DataFrame) -> DataFrame:
     """Order totals per (customer key, week) for pairs that have orders.
 
@@ -150,7 +160,7 @@ def weekly_history(customers: DataFrame, orders: DataFrame, dates: DataFrame) ->
     """
     n_weeks = distinct_weeks(dates).count()
     measures = ["total_before_discounts", "total_discounts", "total_paid_in_week"]
-    weekly = weekly_customer_orders(latest_orders(orders), dates)
+    weekly = weekly_customer_orders(latest_orders(orders, WEEKLY_ORDER_COLUMNS), dates)
     maps = weekly.groupBy("sk_customer").agg(F.map_from_entries(F.collect_list(F.struct(
         F.col("order_week").alias("k"), F.struct(*measures).alias("v")))).alias("_weeks"))
     keys = customers.select("sk_customer").distinct().join(maps, "sk_customer", "left")
@@ -243,7 +253,7 @@ def cohort_retention(ledger_rows: DataFrame) -> DataFrame:
 def lifetime_summary(orders: DataFrame, customers: DataFrame, conversions: DataFrame, dates: DataFrame) -> DataFrame:
     """Per customer_id: orders, first and last order, money, active weeks and conversions."""
     cust = customers.select("sk_customer", "customer_id")
-    o = latest_orders(orders)
+    o = latest_orders(orders, ["fk_customer", "fk_order_date", "order_date", "discount_value", "price_paid"])
     o = o.join(cust, o["fk_customer"] == cust["sk_customer"], "inner")
     o = week_of(o, dates, "fk_order_date", "_week")
     per_customer = o.groupBy("customer_id").agg(
@@ -270,7 +280,7 @@ def order_gaps(orders: DataFrame, customers: DataFrame) -> DataFrame:
     An order that is not its day's first has a same-day predecessor.
     """
     cust = customers.select("sk_customer", "customer_id")
-    o = latest_orders(orders).select("order_number", "fk_customer", "order_date")
+    o = latest_orders(orders, ["fk_customer", "order_date"]).select("order_number", "fk_customer", "order_date")
     o = o.join(cust, o["fk_customer"] == cust["sk_customer"], "inner").select("order_number", "customer_id",
                                                                                "order_date")
     days = o.groupBy("customer_id", "order_date").agg(F.min("order_number").alias("_first"))
@@ -288,7 +298,8 @@ def _channel() -> F.Column:
 
 def channel_weekly(conversions: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Conversions, distinct customers and first-order revenue per conversion week and channel."""
-    paid = latest_orders(orders).select(F.col("order_number").alias("_order"), F.col("price_paid").alias("_paid"))
+    paid = latest_orders(orders, ["price_paid"]).select(F.col("order_number").alias("_order"),
+                                                        F.col("price_paid").alias("_paid"))
     c = conversions.join(paid, conversions["order_number"] == paid["_order"], "left")
     c = week_of(c, dates, "fk_conversion_date", "conversion_week")
     return c.groupBy("conversion_week", _channel().alias("channel")).agg(
@@ -297,11 +308,60 @@ def channel_weekly(conversions: DataFrame, orders: DataFrame, dates: DataFrame)
         F.coalesce(F.sum("_paid"), F.lit(0)).cast(MONEY).alias("first_order_paid"))
 
 
+REACTIVATION_HORIZON_DAYS = 84  # twelve weeks, the gap that defines a reactivation
+
+
+def reactivation_funnel(conversions: DataFrame, orders: DataFrame,
+                        horizon_days: int = REACTIVATION_HORIZON_DAYS) -> DataFrame:
+    """Per reactivation: days and weeks since the customer's previous order, and orders and
+    revenue (latest loads) from the reactivation day through the next ``horizon_days`` days.
+
+    The previous order is the latest order on a strictly earlier day. Instead of
+    joining each reactivation to all of its customer's orders, orders are
+    reduced to one row per customer key and day (combined map-side), the
+    reactivation days are added as zero rows, and two range windows over the
+    day number answer both questions. A window partition holds one customer
+    key's distinct active days, which the calendar bounds however many orders
+    a key (the guest account) has. Rows without a customer key or date get
+    NULL measures.
+    """
+    react = conversions.where(F.lower(F.trim("conversion_type")) == F.lit("reactivation")).select(
+        "conversion_id", "fk_customer", "conversion_date", _channel().alias("channel"))
+    day_no = F.unix_date("_day")
+    paid = (latest_orders(orders, ["fk_customer", "order_date", "price_paid"])
+            .where(F.col("fk_customer").isNotNull() & F.col("order_date").isNotNull())
+            .groupBy("fk_customer", F.col("order_date").alias("_day"))
+            .agg(F.count(F.lit(1)).alias("_orders"), F.coalesce(F.sum("price_paid"), F.lit(0)).cast(MONEY).alias("_paid"))
+            .withColumn("_start", F.lit(False)))
+    starts = (react.where(F.col("fk_customer").isNotNull() & F.col("conversion_date").isNotNull())
+                   .select("fk_customer", F.col("conversion_date").alias("_day")).distinct()
+                   .select("fk_customer", "_day", F.lit(0).cast("long").alias("_orders"),
+                           F.lit(0).cast(MONEY).alias("_paid"), F.lit(True).alias("_start")))
+    by_day = Window.partitionBy("fk_customer").orderBy(day_no)
+    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    ahead = by_day.rangeBetween(0, horizon_days - 1)
+    days = (paid.unionByName(starts)
+                .select("fk_customer", "_day", "_start",
+                        F.max(F.when(F.col("_orders") > 0, F.col("_day"))).over(before).alias("previous_order_date"),
+                        F.sum("_orders").over(ahead).cast("long").alias("orders_next_12_weeks"),
+                        F.sum("_paid").over(ahead).cast(MONEY).alias("revenue_next_12_weeks"))
+                .where(F.col("_start"))
+                .select(F.col("fk_customer").alias("_cust"), F.col("_day").alias("_conv_day"), "previous_order_date",
+                        "orders_next_12_weeks", "revenue_next_12_weeks"))
+    joined = react.join(days, (react["fk_customer"] == days["_cust"]) & (react["conversion_date"] == days["_conv_day"]),
+                        "left")
+    gap = F.datediff("conversion_date", "previous_order_date")
+    return joined.select("conversion_id", "fk_customer", "conversion_date", "channel", "previous_order_date",
+                         gap.cast("int").alias("days_since_previous_order"),
+                         F.floor(gap / F.lit(7)).cast("int").alias("weeks_since_previous_order"),
+                         "orders_next_12_weeks", "revenue_next_12_weeks")
+
+
 def weekly_active_customers(orders: DataFrame, customers: DataFrame, conversions: DataFrame,
                             dates: DataFrame) -> DataFrame:
     """Per calendar week: customers who ordered, orders, revenue and conversions; idle weeks kept."""
     cust = customers.select("sk_customer", "customer_id")
-    o = latest_orders(orders)
+    o = latest_orders(orders, ["fk_customer", "fk_order_date", "price_paid"])
     o = o.join(cust, o["fk_customer"] == cust["sk_customer"], "inner")
     o = o.join(calendar_weeks(dates), o["fk_order_date"] == F.col("sk_date"), "inner")
     ordered = o.groupBy("year_week").agg(
@@ -320,7 +380,8 @@ def weekly_active_customers(orders: DataFrame, customers: DataFrame, conversions
 
 def product_weekly_revenue(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Orders and money per product and week, ranked by paid revenue within the week."""
-    o = latest_orders(orders).join(calendar_weeks(dates), F.col("fk_order_date") == F.col("sk_date"), "inner")
+    o = latest_orders(orders, ["fk_product", "fk_order_date", "unit_price", "discount_value", "price_paid"]).join(
+        calendar_weeks(dates), F.col("fk_order_date") == F.col("sk_date"), "inner")
     per = o.groupBy("fk_product", "year_week").agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("unit_price"), F.lit(0)).cast(MONEY).alias("gross"),
@@ -335,8 +396,9 @@ def product_weekly_revenue(orders: DataFrame, products: DataFrame, dates: DataFr
 
 def order_consistency(conversions: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per conversion and disagreement with its order (or a missing order)."""
-    o = latest_orders(orders).select(F.col("order_number").alias("_order"), F.col("fk_customer").alias("_cust"),
-                                     F.col("order_date").alias("_date"), F.col("fk_product").alias("_prod"))
+    o = latest_orders(orders, ["fk_customer", "order_date", "fk_product"]).select(
+        F.col("order_number").alias("_order"), F.col("fk_customer").alias("_cust"),
+        F.col("order_date").alias("_date"), F.col("fk_product").alias("_prod"))
     c = conversions.join(o, conversions["order_number"] == o["_order"], "left")
     missing = F.col("_order").isNull()
     problems = F.array(
@@ -444,6 +506,11 @@ def run_order_gaps(spark, data_dir):
     return order_gaps(t.shop_orders, t.customer_dimension)
 
 
+def run_reactivation_funnel(spark, data_dir):
+    t = _t(spark, data_dir)
+    return reactivation_funnel(t.conversions, t.shop_orders)
+
+
 def run_channel_weekly(spark, data_dir):
     t = _t(spark, data_dir)
     return channel_weekly(t.conversions, t.shop_orders, t.date_dimension)

@@ -179,3 +179,29 @@ SELECT order_number, COUNT(DISTINCT loaded_at) AS loads, MIN(loaded_at) AS first
        CAST(arg_max_null(price_paid, loaded_at) - arg_min_null(price_paid, loaded_at) AS DECIMAL(13,2)) AS paid_change
 FROM shop_orders GROUP BY order_number HAVING COUNT(DISTINCT loaded_at) > 1
 """
+
+
+REACTIVATION_FUNNEL = _LATEST + """,
+paid AS (SELECT fk_customer, order_date, price_paid FROM latest
+         WHERE fk_customer IS NOT NULL AND order_date IS NOT NULL),
+r AS (SELECT conversion_id, fk_customer, conversion_date,
+             COALESCE(lower(trim(conversion_channel)), 'unknown') AS channel
+      FROM conversions WHERE lower(trim(conversion_type)) = 'reactivation'),
+k AS (SELECT DISTINCT fk_customer, conversion_date FROM r
+      WHERE fk_customer IS NOT NULL AND conversion_date IS NOT NULL),
+prev AS (SELECT k.fk_customer, k.conversion_date, MAX(p.order_date) AS previous_order_date
+         FROM k LEFT JOIN paid p ON p.fk_customer = k.fk_customer AND p.order_date < k.conversion_date
+         GROUP BY ALL),
+nxt AS (SELECT k.fk_customer, k.conversion_date, COUNT(p.order_date) AS n,
+               COALESCE(SUM(p.price_paid), 0) AS s
+        FROM k LEFT JOIN paid p ON p.fk_customer = k.fk_customer AND p.order_date >= k.conversion_date
+                                AND p.order_date < k.conversion_date + INTERVAL 84 DAY
+        GROUP BY ALL)
+SELECT r.conversion_id, r.fk_customer, r.conversion_date, r.channel, prev.previous_order_date,
+       CAST(r.conversion_date - prev.previous_order_date AS INT) AS days_since_previous_order,
+       CAST(floor((r.conversion_date - prev.previous_order_date) / 7) AS INT) AS weeks_since_previous_order,
+       CAST(nxt.n AS BIGINT) AS orders_next_12_weeks, CAST(nxt.s AS DECIMAL(38,2)) AS revenue_next_12_weeks
+FROM r
+LEFT JOIN prev ON prev.fk_customer = r.fk_customer AND prev.conversion_date = r.conversion_date
+LEFT JOIN nxt ON nxt.fk_customer = r.fk_customer AND nxt.conversion_date = r.conversion_date
+"""

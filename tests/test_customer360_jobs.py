@@ -118,3 +118,29 @@ def test_current_customer_prefers_the_open_version(spark):
         "province string, valid_from date, valid_to date")
     got = {r.customer_id: r.sk_customer for r in c360.current_customers(df).collect()}
     assert got == {7: 2, 8: 4}
+
+
+def test_reactivation_funnel_gap_and_horizon(spark, star):
+    _, _, orders, _, _ = star
+    # Customer 1 orders on days 3, 9, 11 and 23 of January; a horizon of 14 days from
+    # day 9 covers days 9-22, so day 23 falls just outside it.
+    conversions = spark.createDataFrame(
+        [(50, 1, day(9), "Reactivation", " Email"), (51, 1, day(9), " reactivation", None),
+         (52, 1, day(3), "REACTIVATION", "web"), (53, 2, day(20), "reactivation", "web"),
+         (54, None, day(20), "reactivation", "web"), (55, 1, day(11), "acquisition", "web")],
+        "conversion_id bigint, fk_customer bigint, conversion_date date, conversion_type string, "
+        "conversion_channel string")
+    got = {r.conversion_id: r for r in c360.reactivation_funnel(conversions, orders, horizon_days=14).collect()}
+    assert set(got) == {50, 51, 52, 53, 54}
+    r = got[50]
+    assert (r.channel, r.previous_order_date, r.days_since_previous_order, r.weeks_since_previous_order) == \
+        ("email", day(3), 6, 0)
+    assert (r.orders_next_12_weeks, r.revenue_next_12_weeks) == (2, Decimal("15.00"))
+    assert got[51].channel == "unknown" and got[51].revenue_next_12_weeks == Decimal("15.00")
+    first = got[52]
+    assert first.previous_order_date is None and first.days_since_previous_order is None
+    assert (first.orders_next_12_weeks, first.revenue_next_12_weeks) == (3, Decimal("22.00"))
+    later = got[53]
+    assert (later.previous_order_date, later.days_since_previous_order, later.orders_next_12_weeks) == (day(18), 2, 0)
+    assert later.revenue_next_12_weeks == Decimal("0.00")
+    assert got[54].orders_next_12_weeks is None and got[54].previous_order_date is None
