@@ -9,7 +9,9 @@ failure followed by its successful retry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.register import PAGE
@@ -19,9 +21,9 @@ PAGE_COLUMNS = ["page_id", "resource_id", "page_offset", "page_limit", "fetched_
 
 
 def page_url(base_url: str) -> F.Column:
-    """``<base_url>?resource_id=<id>&limit=<n>&offset=<k>``."""
-    return F.format_string(f"{base_url}?resource_id=%s&limit=%d&offset=%d",
-                           F.col("resource_id"), F.col("page_limit"), F.col("page_offset"))
+    """``<base_url>?resource_id=<id>&limit=<n>&offset=<k>``; the base may hold any text."""
+    return F.concat(F.lit(f"{base_url}?resource_id="), F.url_encode("resource_id"), F.lit("&limit="), F.col("page_limit").cast("string"),
+                    F.lit("&offset="), F.col("page_offset").cast("string"))
 
 
 def _good(pages: DataFrame) -> F.Column:
@@ -30,31 +32,38 @@ def _good(pages: DataFrame) -> F.Column:
 
 
 def fetch_register(spark: SparkSession, base_url: str, resource_id: str, transport: Transport,
-                   page_limit: int = 1000, max_rounds: int = 3, partitions: int = 8,
+                   page_limit: int = 1000, max_rounds: int = 5, partitions: int = 8,
                    headers: dict | None = None) -> DataFrame:
-    """All pages of one register resource, with every attempt as a row."""
+    """All pages of one register resource, with every attempt as a row.
+
+    A page without a good reply after ``max_rounds`` requests fails the job,
+    which names its offset: the result is whole or there is none.
+    ``page_id`` counts the attempts of each round by offset.
+    """
+    attempts: list[DataFrame] = []
+
+    def complete(todo: DataFrame) -> DataFrame:
+        """Request pages until each has a good reply; returns the good ones."""
+        good = []
+        for _ in range(max_rounds):
+            got = settle(fetch(todo.withColumn("url", page_url(base_url)), transport, headers=headers, partitions=partitions)).drop("url")
+            attempts.append(got)
+            good.append(got.where(_good(got)))
+            todo = got.where(~_good(got)).select("resource_id", "page_offset", "page_limit")
+            if todo.isEmpty():
+                return reduce(DataFrame.unionByName, good)
+        missing = [str(r.page_offset) for r in todo.orderBy("page_offset").limit(20).collect()]
+        raise RuntimeError(f"resource {resource_id}: {todo.count()} pages without a good reply, first offsets {', '.join(missing)}")
+
     first = spark.createDataFrame([(resource_id, 0, page_limit)], "resource_id string, page_offset long, page_limit int")
-    first = settle(fetch(first.withColumn("url", page_url(base_url)), transport, headers=headers))
-    total = F.from_json("body", PAGE)["result"]["total"]
-    offsets = (first.where(_good(first))
-                    .select("resource_id", "page_limit",
-                            F.explode(F.sequence(F.col("page_limit").cast("long"),
-                                                 F.greatest(total - 1, F.lit(0)).cast("long"),
-                                                 F.col("page_limit").cast("long"))).alias("page_offset"))
-                    .where(F.col("page_offset") < total))
-    todo = (first.where(~_good(first)).select("resource_id", "page_offset", "page_limit")
-                 .unionByName(offsets.select("resource_id", "page_offset", "page_limit")))
-    attempts = [first.drop("url")]
-    for _ in range(max_rounds):
-        if todo.limit(1).count() == 0:
-            break
-        got = settle(fetch(todo.withColumn("url", page_url(base_url)), transport, headers=headers,
-                           partitions=partitions)).drop("url")
-        attempts.append(got)
-        todo = got.where(~_good(got)).select("resource_id", "page_offset", "page_limit")
-    pages = attempts[0]
-    for more in attempts[1:]:
-        pages = pages.unionByName(more)
-    # One row per attempt; ids follow fetch time, then offset (pages are few per resource).
-    w = Window.orderBy("fetched_at", "page_offset")
-    return pages.withColumn("page_id", F.row_number().over(w).cast("long")).select(*PAGE_COLUMNS)
+    total = complete(first).select(F.from_json("body", PAGE)["result"]["total"]).first()[0] or 0
+    if total > page_limit:
+        complete(spark.range(page_limit, total, page_limit).select(F.lit(resource_id).alias("resource_id"), F.col("id").alias("page_offset"), F.lit(page_limit).alias("page_limit")))
+    pages = -(-total // page_limit) + 1
+    numbered = [got.withColumn("page_id", F.lit(k * pages + 1) + (F.col("page_offset") / page_limit).cast("long")) for k, got in enumerate(attempts)]
+    return reduce(DataFrame.unionByName, numbered).select(*PAGE_COLUMNS)
+
+
+def land_pages(pages: DataFrame, table_path: str) -> None:
+    """Append fetched pages to the pages table."""
+    pages.write.mode("append").parquet(table_path)
