@@ -51,7 +51,9 @@ def unique_responses(responses: DataFrame) -> DataFrame:
 
 
 def parse(responses: DataFrame) -> DataFrame:
-    """Add ``payload`` (the parsed body) and ``reason`` (NULL for a good reply)."""
+    """Add ``payload`` (the parsed body) and ``reason`` (NULL for a good reply); parsed rows stay as they are."""
+    if {"payload", "reason"} <= set(responses.columns):
+        return responses
     p = responses.withColumn("payload", F.from_json("body", PAYLOAD))
     readings_missing = (F.when(F.col("endpoint") == F.lit("current"), F.col("payload.dt").isNull())
                          .otherwise(F.col("payload.list").isNull()))
@@ -65,15 +67,14 @@ def parse(responses: DataFrame) -> DataFrame:
 
 def rejects(responses: DataFrame, with_body: bool = False) -> DataFrame:
     """Responses that cannot be loaded, one per response_id, with the first reason that applies."""
-    p = parse(unique_responses(responses)).where(F.col("reason").isNotNull())
-    cols = ["response_id", "endpoint", "postal_code", "requested_at", "status", "reason"]
-    return p.select(*cols, *(["body", "error"] if with_body else []))
+    cols = ["response_id", "endpoint", "postal_code", "requested_at", "status", "reason", *(["body", "error"] if with_body else [])]
+    return unique_responses(parse(responses).where(F.col("reason").isNotNull()).select(*cols))
 
 
 def good(responses: DataFrame, endpoint: str | None) -> DataFrame:
-    """Parsed good replies (of one endpoint, if given), one row per response_id."""
+    """Parsed good replies (of one endpoint, if given), one row per response_id; raw bodies are never shuffled."""
     r = responses if endpoint is None else responses.where(F.col("endpoint") == F.lit(endpoint))
-    return parse(unique_responses(r)).where(F.col("reason").isNull())
+    return unique_responses(parse(r).where(F.col("reason").isNull()).drop("body", "error"))
 
 
 def readings(responses: DataFrame, endpoint: str) -> DataFrame:

@@ -22,25 +22,34 @@ RESPONSE_COLUMNS = ["response_id", "postal_code", "city", "province", "latitude"
 
 
 def requests_for(locations: DataFrame, url_templates: dict[str, str]) -> DataFrame:
-    """One request per location and endpoint; templates take ``{lat}`` and ``{lon}``."""
+    """One request per location and endpoint; templates take ``{lat}`` and ``{lon}`` and may hold any other text."""
     endpoints = F.array(*[F.lit(e) for e in url_templates])
     rows = locations.select("postal_code", "city", "province", "latitude", "longitude",
                             F.explode(endpoints).alias("endpoint"))
     url = F.lit(None).cast("string")
     for endpoint, template in url_templates.items():
-        pattern = template.replace("{lat}", "%s").replace("{lon}", "%s")
-        url = F.when(F.col("endpoint") == F.lit(endpoint),
-                     F.format_string(pattern, F.col("latitude").cast("string"), F.col("longitude").cast("string"))
-                     ).otherwise(url)
+        filled = F.lit(template)
+        for name, column in (("{lat}", "latitude"), ("{lon}", "longitude")):
+            filled = F.replace(filled, F.lit(name), F.url_encode(F.col(column).cast("string")))
+        url = F.when(F.col("endpoint") == F.lit(endpoint), filled).otherwise(url)
     return rows.withColumn("url", url)
 
 
 def fetch_responses(locations: DataFrame, transport: Transport, url_templates: dict[str, str],
-                    run_ts: dt.datetime, partitions: int = 8, first_id: int = 1) -> DataFrame:
-    """Raw replies for every location and endpoint, stamped with one run clock."""
+                    run_ts: dt.datetime, partitions: int = 8) -> DataFrame:
+    """Raw replies for every location and endpoint, stamped with one run clock.
+
+    Ids are hashes of the run clock and the request, so replies of different runs keep apart.
+    """
     requests = requests_for(locations, url_templates)
     got = settle(fetch(requests, transport, partitions=partitions))
-    ids = F.monotonically_increasing_id() + F.lit(first_id)
+    clock = F.lit(run_ts).cast("timestamp")
+    ids = F.xxhash64(clock, "endpoint", "postal_code", "latitude", "longitude", F.monotonically_increasing_id())
     return got.select(ids.alias("response_id"), "postal_code", "city", "province", "latitude", "longitude",
-                      "endpoint", F.lit(run_ts).cast("timestamp").alias("requested_at"), "status", "body", "error",
+                      "endpoint", clock.alias("requested_at"), "status", "body", "error",
                       F.col("fetched_at").alias("landed_at")).select(*RESPONSE_COLUMNS)
+
+
+def land_responses(responses: DataFrame, table_path: str) -> None:
+    """Append raw replies to the table that the load jobs and the stream read."""
+    responses.write.mode("append").parquet(table_path)
