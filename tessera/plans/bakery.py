@@ -186,8 +186,10 @@ def write_clean_receipts(spark: SparkSession, sales: DataFrame, out_dir: str) ->
     ``outcome=quarantined`` the quarantine, each a new version per run.
     """
     table = f"{out_dir}/bakery_receipts_checked"
-    version = write_version(checked_receipts(sales), table, partition_by=["outcome"])
-    return spark.read.parquet(f"{table}/version={version}/outcome=clean").select(*COLUMNS)
+    checked = checked_receipts(sales)
+    version = write_version(checked, table, partition_by=["outcome"])
+    stored = spark.read.schema(checked.schema).parquet(f"{table}/version={version}")
+    return stored.where(F.col("outcome") == "clean").select(*COLUMNS)
 
 
 # ---------------------------------------------------------------- tickets and baskets

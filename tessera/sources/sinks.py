@@ -41,15 +41,11 @@ def write_version(df: DataFrame, table_path: str, partition_by: list[str] | None
 
 
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """The newest version of a versioned table, or None if it has none yet."""
-    try:
-        versions = spark.read.parquet(table_path).select(VERSION_COLUMN)
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    row = versions.agg(F.max(VERSION_COLUMN).alias("v")).first()
-    return None if row is None else row["v"]
+    """The newest version whose write was finished, with or without rows; None if there is none yet."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{VERSION_COLUMN}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((f.getPath().getParent().getName().partition("=")[2] for f in found), default=None)
 
 
 def read_latest(spark: SparkSession, table_path: str, version: str | None = None) -> DataFrame | None:
@@ -57,9 +53,7 @@ def read_latest(spark: SparkSession, table_path: str, version: str | None = None
     version = version or latest_version(spark, table_path)
     if version is None:
         return None
-    return (spark.read.parquet(table_path)
-            .where(F.col(VERSION_COLUMN) == F.lit(version))
-            .drop(VERSION_COLUMN))
+    return spark.read.option("basePath", table_path).parquet(f"{table_path}/{VERSION_COLUMN}={version}").drop(VERSION_COLUMN)
 
 
 def upsert_latest(spark: SparkSession, table_path: str, new_rows: DataFrame, keys: list[str],

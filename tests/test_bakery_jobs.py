@@ -247,3 +247,10 @@ def test_ticket_value_by_weekday_hour_counts_each_ticket_once(spark):
     sat8 = got[(6, 8)]
     assert (sat8.tickets, sat8.total_value, sat8.mean_basket_size) == (1, Decimal("16.00"), 5.0)
     assert got[(7, 10)].total_value == Decimal("-1.50")
+
+
+def test_clean_receipts_with_no_clean_rows(spark, scratch):
+    from tessera.plans import bakery
+
+    schema = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "bakery_receipts.parquet")).schema
+    assert bakery.write_clean_receipts(spark, spark.createDataFrame([tuple([None] * len(schema))], schema), scratch).count() == 0

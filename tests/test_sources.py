@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans.register_fetch import fetch_register
-from tessera.plans.weather_fetch import fetch_responses
+from tessera.plans.register_fetch import fetch_register, land_pages
+from tessera.plans.weather_fetch import fetch_responses, land_responses
 from tessera.sources import sinks
 from tessera.sources.http import UrlTransport, fetch
 
@@ -38,6 +39,49 @@ def test_register_fetch_pages_and_retries(spark, scratch):
     assert deaths.flatten_records(pages).count() == 2500
 
 
+def register(total: int, bad: dict, folder: str):
+    """A stand-in register of made-up records; ``bad`` says how often each offset fails before it answers."""
+    def call(url, headers):
+        offset = int(url.split("offset=")[1])
+        for attempt in range(bad.get(offset, 0)):
+            marker = os.path.join(folder, f"failed-{offset}-{attempt}")
+            if not os.path.exists(marker):
+                open(marker, "w").close()
+                return 503, None, "upstream unavailable"
+        records = [{"_id": i + 1} for i in range(offset, min(offset + 1000, total))]
+        return 200, json.dumps({"success": True, "result": {"records": records, "total": total}}), None
+    return call
+
+
+@pytest.mark.parametrize("total, bad, good", [(2500, {0: 2, 2000: 1}, [0, 1000, 2000]), (500, {}, [0]), (0, {}, [0]), (1000, {0: 1}, [0]), (1001, {}, [0, 1000])])
+def test_register_fetch_is_whole(spark, scratch, total, bad, good):
+    pages = fetch_register(spark, "https://register.invalid/a%20b", "res", register(total, bad, scratch))
+    land_pages(pages, os.path.join(scratch, "pages"))
+    rows = spark.read.parquet(os.path.join(scratch, "pages")).collect()
+    assert sorted(r.page_offset for r in rows if r.status == 200) == good
+    assert len({r.page_id for r in rows}) == len(rows) == len(good) + sum(bad.values())
+
+
+def test_register_fetch_names_pages_that_never_come(spark, scratch):
+    with pytest.raises(RuntimeError, match="1 pages .* 1000"):
+        fetch_register(spark, "https://register.invalid/api", "res", register(2500, {1000: 99}, scratch), max_rounds=2)
+
+
+def test_two_polls_land_all_replies(spark, scratch):
+    import datetime as dt
+
+    from tessera.plans import weather
+
+    locations = spark.createDataFrame([(f"A1A1A{i}", "Town", "ON", 45.5 + i, -75.25) for i in range(5)],
+                                      "postal_code string, city string, province string, latitude double, longitude double")
+    reply = json.dumps({"dt": 1704067200, "main": {"temp": 280.0}})
+    for hour in (1, 2):
+        got = fetch_responses(locations, lambda url, headers: (200 if "a%20b" in url else 404, reply, None), {"current": "https://w.invalid/a%20b?lat={lat}"}, dt.datetime(2024, 1, 1, hour))
+        land_responses(got, os.path.join(scratch, "replies"))
+    landed = spark.read.parquet(os.path.join(scratch, "replies"))
+    assert landed.count() == 10 and weather.current_load(landed).count() == 10
+
+
 def test_weather_fetch_fans_out_per_endpoint(spark):
     locs = spark.createDataFrame([("A1A1A1", "Town", "ON", 45.5, -75.25)],
                                  "postal_code string, city string, province string, latitude double, longitude double")
@@ -70,6 +114,8 @@ def test_versioned_table_keeps_old_versions_and_reads_the_newest(spark, scratch)
     assert v2 > v1
     assert sinks.read_latest(spark, table).count() == 5
     assert sinks.read_latest(spark, table, v1).count() == 3
+    sinks.write_version(spark.range(0), table)
+    assert sinks.read_latest(spark, table).count() == 0
 
 
 def test_publish_view_replaces_the_definition(spark, scratch):
