@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.latest import latest_per_key
 from tessera.operators.windows import bucketed_rank, next_strictly_later
 from tessera.session import new_run_dir
@@ -62,7 +61,7 @@ def latest_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFr
 
 def calendar_weeks(dates: DataFrame) -> DataFrame:
     """``sk_date -> year_week`` for joins, broadcast when the calendar is under the size bound."""
-    return broadcast_if_small(dates.select("sk_date", "year_week"))
+    return dates.select("sk_date", "year_week")
 
 
 def week_of(df: DataFrame, dates: DataFrame, key: str, name: str) -> DataFrame:
@@ -131,7 +130,7 @@ def conversions_enriched(conversions: DataFrame, customers: DataFrame, orders: D
         F.col("price_paid").alias("first_order_total_paid"))
     conv = conv.join(first, conv["order_number"] == first["_order"], "left")
     conv = week_of(conv, dates, "_order_date_key", "first_order_week")
-    prod = broadcast_if_small(products.select(F.col("sk_product").alias("_product"),
+    prod = (products.select(F.col("sk_product").alias("_product"),
                                               F.col("product_name").alias("first_order_product")))
     conv = conv.join(prod, conv["fk_product"] == prod["_product"], "left")
     extra = ["sk_customer"] if keep_customer_key else []
@@ -145,7 +144,7 @@ def numbered_weeks(dates: DataFrame) -> DataFrame:
     sees a few thousand rows at most.
     """
     weeks = distinct_weeks(dates)
-    return broadcast_if_small(weeks.withColumn("_idx", (F.row_number().over(Window.orderBy("year_week")) - 1)
+    return (weeks.withColumn("_idx", (F.row_number().over(Window.orderBy("year_week")) - 1)
                                                .cast("int")))
 
 
@@ -387,7 +386,7 @@ def product_weekly_revenue(orders: DataFrame, products: DataFrame, dates: DataFr
         F.coalesce(F.sum("unit_price"), F.lit(0)).cast(MONEY).alias("gross"),
         F.coalesce(F.sum("discount_value"), F.lit(0)).cast(MONEY).alias("discounts"),
         F.coalesce(F.sum("price_paid"), F.lit(0)).cast(MONEY).alias("paid"))
-    prod = broadcast_if_small(products.select(F.col("sk_product").alias("_p"), "product_name"))
+    prod = products.select(F.col("sk_product").alias("_p"), "product_name")
     per = per.join(prod, per["fk_product"] == prod["_p"], "left")
     per = per.withColumn("paid_rank", F.rank().over(Window.partitionBy("year_week").orderBy(F.col("paid").desc()))
                          .cast("int"))
@@ -436,8 +435,8 @@ def schema_integrity(orders: DataFrame, conversions: DataFrame, customers: DataF
         return df.select(F.col(col).alias(name)).distinct().withColumn(f"{name}_hit", F.lit(True))
 
     cust = keyset(customers, "sk_customer", "_c")
-    prod = broadcast_if_small(keyset(products, "sk_product", "_p"))
-    day = broadcast_if_small(keyset(dates, "sk_date", "_d"))
+    prod = keyset(products, "sk_product", "_p")
+    day = keyset(dates, "sk_date", "_d")
     order_keys = keyset(orders, "order_number", "_o")
     o = orders.select("fk_customer", "fk_product", "fk_order_date")
     c = conversions.select("fk_customer", "fk_product", "fk_conversion_date", "order_number")

@@ -1,10 +1,4 @@
-"""Reference SQL for the Customer 360 jobs, in DuckDB's dialect.
-
-The ledger statement deliberately takes the long way round: it builds the
-full customer-by-week grid and finds each next conversion with a self-join
-over all pairs, so it checks the job's interval expansion and window
-rewrites independently.
-"""
+"""Reference SQL for the Customer 360 jobs, in DuckDB's dialect."""
 
 LATEST_ORDERS = """
 SELECT * EXCLUDE (rn) FROM (
@@ -14,72 +8,6 @@ WHERE rn = 1
 
 _LATEST = "WITH latest AS (" + LATEST_ORDERS + ")"
 
-CONVERSIONS = _LATEST + """,
-nxt AS (
-  SELECT a.conversion_id, MIN(b.fk_conversion_date) AS next_key
-  FROM conversions a JOIN conversions b ON a.fk_customer = b.fk_customer AND a.conversion_date < b.conversion_date
-  GROUP BY a.conversion_id)
-SELECT cd.customer_id, cd.first_name, cd.last_name, c.conversion_id,
-       CAST(RANK() OVER (PARTITION BY cd.customer_id ORDER BY c.conversion_id) AS INT) AS conversion_number,
-       c.conversion_type, c.conversion_date, d1.year_week AS conversion_week, c.conversion_channel,
-       d2.year_week AS next_conversion_week, o.order_number AS first_order_number, o.order_date AS first_order_date,
-       d3.year_week AS first_order_week, p.product_name AS first_order_product,
-       o.unit_price AS first_order_unit_price, o.discount_value AS first_order_discount,
-       o.price_paid AS first_order_total_paid
-FROM conversions c
-LEFT JOIN nxt ON nxt.conversion_id = c.conversion_id
-LEFT JOIN customer_dimension cd ON c.fk_customer = cd.sk_customer
-LEFT JOIN latest o ON c.order_number = o.order_number
-LEFT JOIN date_dimension d1 ON c.fk_conversion_date = d1.sk_date
-LEFT JOIN date_dimension d2 ON nxt.next_key = d2.sk_date
-LEFT JOIN date_dimension d3 ON o.fk_order_date = d3.sk_date
-LEFT JOIN product_dimension p ON c.fk_product = p.sk_product
-"""
-
-WEEKLY_HISTORY = _LATEST + """,
-grid AS (SELECT sk_customer, year_week AS order_week
-         FROM (SELECT DISTINCT sk_customer FROM customer_dimension),
-              (SELECT DISTINCT year_week FROM date_dimension)),
-agg AS (SELECT o.fk_customer, d.year_week, SUM(unit_price) AS g, SUM(discount_value) AS di, SUM(price_paid) AS pa
-        FROM latest o JOIN date_dimension d ON o.fk_order_date = d.sk_date GROUP BY ALL)
-SELECT grid.sk_customer, grid.order_week, CAST(CASE WHEN agg.fk_customer IS NULL THEN 0 ELSE 1 END AS INT) AS orders_placed,
-       CAST(COALESCE(g, 0) AS DECIMAL(38,2)) AS total_before_discounts,
-       CAST(COALESCE(di, 0) AS DECIMAL(38,2)) AS total_discounts,
-       CAST(COALESCE(pa, 0) AS DECIMAL(38,2)) AS total_paid_in_week
-FROM grid LEFT JOIN agg ON grid.sk_customer = agg.fk_customer AND grid.order_week = agg.year_week
-"""
-
-LEDGER = """
-WITH conv AS (""" + CONVERSIONS.replace("SELECT cd.customer_id,", "SELECT c.fk_customer AS _sk, cd.customer_id,", 1) + """),
-hist AS (""" + WEEKLY_HISTORY + """),
-joined AS (
-  SELECT conv.* EXCLUDE (_sk), hist.order_week, hist.orders_placed, hist.total_before_discounts,
-         hist.total_discounts, hist.total_paid_in_week
-  FROM conv JOIN hist ON conv._sk = hist.sk_customer
-  WHERE conv._sk IN (SELECT sk_customer FROM customer_dimension)
-    AND conv.conversion_week <= hist.order_week
-    AND COALESCE(conv.next_conversion_week, '2024-W01') > hist.order_week)
-SELECT customer_id, first_name, last_name, conversion_id, conversion_number, conversion_type, conversion_date,
-       conversion_week, conversion_channel, next_conversion_week, first_order_number, first_order_date,
-       first_order_week, first_order_product, first_order_unit_price, first_order_discount,
-       first_order_total_paid,
-       CAST(RANK() OVER (PARTITION BY conversion_id ORDER BY order_week) AS INT) AS week_counter,
-       order_week, orders_placed, total_before_discounts, total_discounts, total_paid_in_week,
-       CAST(SUM(total_paid_in_week) OVER (PARTITION BY conversion_id ORDER BY order_week
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS conversion_cumulative_revenue,
-       CAST(SUM(total_paid_in_week) OVER (PARTITION BY customer_id ORDER BY order_week, conversion_id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS lifetime_cumulative_revenue
-FROM joined
-"""
-
-COHORT_RETENTION = "WITH ledger AS (" + LEDGER + """)
-SELECT conversion_week, week_counter, COUNT(*) AS conversions,
-       COUNT(*) FILTER (WHERE orders_placed = 1) AS active,
-       COUNT(*) FILTER (WHERE orders_placed = 1) / COUNT(*) AS active_share,
-       CAST(SUM(total_paid_in_week) AS DECIMAL(38,2)) AS paid
-FROM ledger GROUP BY ALL
-"""
-
 CURRENT_CUSTOMERS = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import read_table
 
 # A clean postal code: letter, digit, letter, digit, letter, digit; capitals, no blanks.
-POSTAL_CODE_PATTERN = r"^[A-Z][0-9][A-Z][0-9][A-Z][0-9]$"
+POSTAL_CODE_PATTERN = r"^[A-Z][0-9][A-Z][0-9][A-Z][0-9]\z"
 CITY_LIMIT = 30
 COLUMNS = ["postal_code", "city", "province", "latitude", "longitude"]
 

@@ -46,8 +46,9 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    If the session has none, a private temporary folder is made and set as
-    the checkpoint directory, which is what tests on one machine need.
+    If a session on one machine has none, a private temporary folder is made
+    and set as the checkpoint directory. On a cluster that folder would exist
+    on one machine only, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="tessera-checkpoints-")
     sc.setCheckpointDir(local)
     return local
@@ -79,7 +82,6 @@ def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 10
     ``build_session`` or set it on the cluster.
     """
     initial = max(2 * cores, -(-input_bytes // partition_bytes))
-    initial = min(initial, 200_000)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(initial),

@@ -13,8 +13,11 @@ EPOCH = "epoch"
 
 
 def table_glob(data_dir: str, name: str) -> str:
-    """Stream source path for a table stored as ``<name>.parquet``: the file itself or a folder of files."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    """Stream source path for a table stored as ``<name>.parquet``, a file or a folder of files.
+
+    A stream takes a single file only by a pattern; this one matches no other name.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

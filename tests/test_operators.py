@@ -67,25 +67,3 @@ def test_trailing_mean_needs_full_windows(spark):
     out = {(r.g, r.o): r.m for r in trailing_mean(df, F.col("v"), ["g"], [F.col("o")], 3, "m").collect()}
     assert out[(1, 0)] is None and out[(1, 1)] is None and out[(1, 2)] == 1.0 and out[(1, 4)] == 3.0
     assert out[(2, 0)] is None
-
-
-def test_broadcast_if_small_hints_only_under_the_bound(spark):
-    from tessera.operators.joins import broadcast_if_small
-
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-
-    def plan(df):
-        import contextlib
-        import io
-
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            df.explain(mode="extended")
-        return out.getvalue().split("== Optimized Logical Plan ==")[0]
-
-    hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
-    assert "broadcast" in plan(hinted).lower()
-    unhinted = big.join(broadcast_if_small(small, max_rows=9), "k")
-    assert "broadcast" not in plan(unhinted).lower()
-    assert hinted.count() == unhinted.count() == 10

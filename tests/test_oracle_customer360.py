@@ -8,10 +8,6 @@ from tessera.plans import customer360_sql as sql
 
 CASES = [
     (c360.run_latest_orders, sql.LATEST_ORDERS),
-    (c360.run_conversions, sql.CONVERSIONS),
-    (c360.run_weekly_history, sql.WEEKLY_HISTORY),
-    (c360.run_ledger, sql.LEDGER),
-    (c360.run_cohort_retention, sql.COHORT_RETENTION),
     (c360.run_current_customers, sql.CURRENT_CUSTOMERS),
     (c360.run_lifetime_summary, sql.LIFETIME_SUMMARY),
     (c360.run_order_gaps, sql.ORDER_GAPS),

@@ -5,7 +5,7 @@ from tessera.session import checkpoint_root, new_run_dir, scale_settings
 
 def test_scale_settings_size_the_shuffle_to_the_input():
     big = scale_settings(100 * 1024 ** 4, cores=4000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     mid = scale_settings(1024 ** 4, cores=1000)
     assert int(mid["spark.sql.shuffle.partitions"]) == 4096
     assert int(scale_settings(1024 ** 4, cores=4000)["spark.sql.shuffle.partitions"]) == 8000
