@@ -6,6 +6,7 @@ All receipt rows below are made up for the tests.
 import datetime as dt
 import itertools
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
