@@ -8,6 +8,7 @@ own and is never split.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -46,6 +47,13 @@ def binary_array(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.b
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker outlives its task and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def append_columns(df: DataFrame, compute: Callable[[np.ndarray, np.ndarray], list[pa.Array]], schema: str,
                    text: str = "text") -> DataFrame:
     """``df`` with the columns of ``schema``, which ``compute`` makes from the bytes and offsets of a run of texts.
@@ -64,6 +72,7 @@ def append_columns(df: DataFrame, compute: Callable[[np.ndarray, np.ndarray], li
                 start, end = offsets[low], offsets[high]
                 new = compute(data[start:end], offsets[low : high + 1] - start)
                 yield pa.RecordBatch.from_arrays([*batch.slice(low, high - low).columns, *new], names=names)
+        release_memory()
 
     return kept.mapInArrow(run, out)
 

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import binary_array, runs, text_bytes
+from tessera.llm.batches import binary_array, release_memory, runs, text_bytes
 
 #: Bits of a filter per key, and the most bits it may have (32 MB); a fuller filter only lets more rows through.
 FILTER_BITS, MOST_FILTER_BITS = 16, 1 << 28
 BUCKETS = 1 << 16
-FLUSH_KEYS = 1 << 21
+FLUSH_KEYS = 1 << 19
 
 
 class KeyFilter:
@@ -61,6 +61,7 @@ def rarity(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray
                 total += np.bincount((found & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["bucket", "n"])
+        release_memory()
 
     found = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(BUCKETS, np.int64)
@@ -106,6 +107,8 @@ def shared_keys(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray, np.ndar
                     held, n = [], 0
         if n:
             yield deal(held)
+        held.clear()
+        release_memory()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(text_bytes(b.column(1))[0].view(np.uint64), text_bytes(b.column(2))[0].view(np.uint64)) for b in _whole(batches)]

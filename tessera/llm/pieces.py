@@ -142,7 +142,7 @@ class PieceCache:
     on what it holds.
     """
 
-    SLOTS, MOST_IDS = 21, 1 << 23
+    SLOTS, MOST_IDS = 21, 1 << 22
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
         self.encode = encode

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import append_columns, runs, text_bytes
+from tessera.llm.batches import append_columns, release_memory, runs, text_bytes
 from tessera.llm.pieces import PieceCache
 from tessera.llm.samples import labelled_sample
 
@@ -160,7 +160,7 @@ class ToxicityModel:
                     raw, found = data.tobytes(), set()
                     for word in {raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())}:
                         if word not in seen:
-                            if len(seen) > 200_000:
+                            if len(seen) > 20_000:
                                 seen.clear()
                             seen[word] = parts(plain_word(word.decode(), model))
                         found |= seen[word]
@@ -168,6 +168,8 @@ class ToxicityModel:
                     total[toxic > 0][""] += 1  # stands for the text itself
             names = list(total[0] | total[1])
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([t[x] for x in names], pa.int64()) for t in total)], names=["part", "other", "toxic"])
+            del seen, total, names
+            release_memory()
 
         counts = sample.mapInArrow(count, "part string, other long, toxic long").groupBy("part").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
         texts = counts.where("part = ''").first()
