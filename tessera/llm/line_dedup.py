@@ -5,8 +5,8 @@ least ``SIMILAR`` share one of the first few shingles if every set is ordered in
 the same way, and ordering by rarity makes such a shared one telling. The steps:
 
 1. Equal sets are one class, placed where it occurs first.
-2. Prefix shingles found in two classes make their lines candidates; all other
-   lines, most of a corpus, go no further.
+2. Lines whose class occurs twice, or whose prefix shares a shingle with another
+   class, are candidates; all other lines, most of a corpus, go no further.
 3. Each candidate is compared with the earliest class at each of its prefix
    shingles. That settles large groups of variants without comparing all pairs.
 4. Those still without a match are compared with every earlier candidate they
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import MIX, runs, text_bytes
+from tessera.llm.batches import MIX, release_memory, runs, text_bytes
 from tessera.llm.keys import KeyFilter, ranked, rarity, shared_keys
 from tessera.llm.tables import stored
 from tessera.llm.words import plain_words, shingle_keys, word_keys
@@ -64,7 +64,9 @@ class Lines:
         self.starts = line_offsets(data, offsets)
         keys, line = line_shingles(data, self.starts)
         keys = ranked(keys, ranks)
-        order = np.lexsort((keys, line))
+        order = np.argsort(keys)
+        few = len(self.starts) <= 1 << 16  # short integers are sorted in linear time
+        order = order[np.argsort(line[order].astype(np.uint16 if few else np.int64), kind="stable")]
         keys, line = keys[order], line[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
@@ -79,10 +81,36 @@ class Lines:
         self.in_prefix = self.position <= np.repeat(self.size - need, self.size)
 
 
-def _line_table(docs: DataFrame, ranks: np.ndarray, shared: KeyFilter | None = None) -> DataFrame:
-    """Each line with words: ``doc_id``, ``line`` (its number), ``class``; with ``shared``, only lines with a
-    shared prefix shingle, and their ``shingles`` and shared ``prefix``."""
-    schema = "doc_id long, line int, class long" + (", shingles array<long>, prefix array<struct<key: long, position: int>>" if shared else "")
+def _places(found: Lines, bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Document ids and line numbers of the lines of a run whose texts start at ``bounds``."""
+    doc = np.searchsorted(bounds, found.starts[found.lines], side="right") - 1
+    return ids[doc], (found.lines - np.searchsorted(found.starts, bounds[doc])).astype(np.int32)
+
+
+def _shared(docs: DataFrame, ranks: np.ndarray) -> KeyFilter:
+    """Classes that occur at two places and prefix shingles that occur in two classes."""
+
+    def keys(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = Lines(data, offsets, ranks)
+        _, first = np.unique(found.classes, return_index=True)
+        _, back = np.unique(found.classes[::-1], return_index=True)
+        ends = np.union1d(first, len(found.classes) - 1 - back)  # two places tell as much as all
+        doc, number = (x[ends].astype(np.uint64) for x in _places(found, offsets, ids))
+        sent = np.zeros(len(found.classes), bool)
+        sent[first] = True
+        sent = np.repeat(sent, found.size) & found.in_prefix
+        return (np.concatenate([found.classes[ends], found.keys[sent]]),
+                np.concatenate([(doc + np.uint64(1)) * MIX + number, np.repeat(found.classes, found.size)[sent]]))
+
+    return KeyFilter(shared_keys(docs, keys))
+
+
+def _candidates(docs: DataFrame, ranks: np.ndarray, shared: KeyFilter) -> DataFrame:
+    """``doc_id``, ``line`` (its number) and ``class`` of every line with a shared class or prefix shingle.
+
+    The first line of a class in a run of texts also has its ``shingles`` and the shared ones in its ``prefix``;
+    they are null if there are none, and for the other lines.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,26 +120,31 @@ def _line_table(docs: DataFrame, ranks: np.ndarray, shared: KeyFilter | None = N
                 start = offsets[low]
                 bounds = offsets[low : high + 1] - start
                 found = Lines(data[start : offsets[high]], bounds, ranks)
-                at = found.starts[found.lines]
-                doc = np.searchsorted(bounds, at, side="right") - 1
-                columns = [ids[low + doc], (found.lines - np.searchsorted(found.starts, bounds[doc])).astype(np.int32), found.classes.view(np.int64)]
-                if not shared:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "line", "class"])
+                if not len(found.lines):
                     continue
                 hit = found.in_prefix.copy()
                 hit[hit] = shared.passes(found.keys[hit])
-                hits = np.add.reduceat(hit, found.first, dtype=np.int64) if len(found.first) else np.zeros(0, np.int64)
-                _, one = np.unique(found.classes, return_index=True)  # the first line of a class speaks for a run
-                keep = np.zeros(len(hits), bool)
-                keep[one] = hits[one] > 0
-                inside = np.repeat(keep, found.size)
+                hits = np.add.reduceat(hit, found.first, dtype=np.int64)
+                speaks = np.zeros(len(hits), bool)
+                speaks[np.unique(found.classes, return_index=True)[1]] = True
+                speaks &= hits > 0
+                keep = speaks | shared.passes(found.classes)
+                inside = np.repeat(speaks, found.size)
+                silent = pa.array(~speaks[keep])
                 prefix = pa.StructArray.from_arrays([pa.array(found.keys[inside & hit].view(np.int64)), pa.array(found.position[inside & hit].astype(np.int32))], names=["key", "position"])
-                ends = lambda n: pa.array(np.concatenate([[0], np.cumsum(n[keep])]).astype(np.int32))
+
+                def lists(count: np.ndarray, values: pa.Array) -> pa.Array:
+                    ends = np.concatenate([[0], np.cumsum(np.where(speaks, count, 0)[keep])])
+                    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values, mask=silent)
+
+                doc, number = _places(found, bounds, ids[low:high])
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c[keep]) for c in columns), pa.ListArray.from_arrays(ends(found.size), pa.array(found.keys[inside].view(np.int64))),
-                     pa.ListArray.from_arrays(ends(hits), prefix)], names=["doc_id", "line", "class", "shingles", "prefix"])
+                    [pa.array(doc[keep]), pa.array(number[keep]), pa.array(found.classes[keep].view(np.int64)),
+                     lists(found.size, pa.array(found.keys[inside].view(np.int64))), lists(hits, prefix)],
+                    names=["doc_id", "line", "class", "shingles", "prefix"])
+        release_memory()
 
-    return docs.mapInArrow(cut, schema)
+    return docs.mapInArrow(cut, "doc_id long, line int, class long, shingles array<long>, prefix array<struct<key: long, position: int>>")
 
 
 def _enough(a: Column, b: Column, shared: Column) -> Column:
@@ -136,19 +169,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.col("text").cast("string").alias("text"))
     ranks = rarity(docs.select("text"), lambda data, offsets: line_shingles(data, line_offsets(data, offsets))[0])
 
-    def prefixes(data: np.ndarray, offsets: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = Lines(data, offsets, ranks)
-        _, one = np.unique(found.classes, return_index=True)
-        sent = np.zeros(len(found.classes), bool)
-        sent[one] = True
-        sent = np.repeat(sent, found.size) & found.in_prefix
-        return found.keys[sent], np.repeat(found.classes, found.size)[sent]
-
-    lines = stored(_line_table(docs, ranks), "lines")
+    lines = stored(_candidates(docs, ranks, _shared(docs, ranks)), "lines")
     place = F.struct("doc_id", "line")
-    firsts = lines.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    shared = KeyFilter(shared_keys(docs, prefixes))
-    classes = stored(_line_table(docs, ranks, shared).groupBy("class").agg(F.min(place).alias("first"), F.first("shingles").alias("shingles"), F.first("prefix").alias("prefix")), "classes")
+    known = stored(lines.groupBy("class").agg(
+        F.min(place).alias("first"), F.count("*").alias("n"), F.first("shingles", True).alias("shingles"), F.first("prefix", True).alias("prefix")), "classes")
+    classes = known.where("prefix is not null")
     rows = classes.select("class", "first", F.size("shingles").alias("size"), F.explode("prefix").alias("p")).select("class", "first", "size", "p.key", "p.position")
 
     def may_match(pairs: DataFrame) -> DataFrame:
@@ -163,9 +188,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     others = rows.toDF("class2", "first2", "size2", "key", "position2")
     rest = _matched(may_match(open_rows.join(others, "key").where("first2 < first")), classes)
     near = settled.unionByName(rest).distinct().withColumn("near", F.lit(True))
-    gone = firsts.join(near, "class", "left").where("n > 1 or near")
+    gone = known.select("class", "first", "n").join(near, "class", "left").where("n > 1 or near")
     again = gone.select("class", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    return lines.join(again, "class").where(F.col("near") | (place != F.col("first"))).select("doc_id", "line")
+    return lines.select("doc_id", "line", "class").join(again, "class").where(F.col("near") | (place != F.col("first"))).select("doc_id", "line")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
