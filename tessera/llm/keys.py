@@ -8,16 +8,20 @@ decides anything: it orders keys, or lets a few keys too many pass to an exact c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import binary_array, release_memory, runs, text_bytes
+from tessera.llm.tables import stored
 
 #: Bits of a filter per key, and the most bits it may have (32 MB); a fuller filter only lets more rows through.
 FILTER_BITS, MOST_FILTER_BITS = 16, 1 << 28
+#: A key sets three bits of one 64-bit word; these are the places in the key that say which.
+MARKS = (0, 28, 34)
 BUCKETS = 1 << 16
 FLUSH_KEYS = 1 << 19
 
@@ -26,11 +30,12 @@ class KeyFilter:
     """A bit table of keys: no key that was put in is missed, a few others pass."""
 
     def __init__(self, keys: DataFrame, column: str = "key"):
-        distinct = keys.select(F.col(column).alias("key")).where("key is not null").distinct()
+        distinct = stored(keys.select(F.col(column).alias("key")).where("key is not null").distinct(), "keys")
         wanted = FILTER_BITS * max(64, distinct.count())
         self.bits = min(MOST_FILTER_BITS, 1 << wanted.bit_length())
         place = F.col("key").bitwiseAND(F.lit(self.bits - 1))
-        words = distinct.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("set"))
+        marks = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {s}) & 63 as int))") for s in MARKS]
+        words = distinct.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(reduce(Column.bitwiseOR, marks)).alias("set"))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -42,7 +47,10 @@ class KeyFilter:
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         place = keys & np.uint64(self.bits - 1)
-        return (self.table.take((place >> np.uint64(6)).astype(np.int64)) >> (place & np.uint64(63))) & np.uint64(1) != 0
+        found, all_set = self.table.take((place >> np.uint64(6)).astype(np.int64)), np.uint64(1)
+        for shift in MARKS:
+            all_set = all_set & (found >> ((keys >> np.uint64(shift)) & np.uint64(63)))
+        return all_set != 0
 
 
 def rarity(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -155,7 +155,7 @@ def _enough(a: Column, b: Column, shared: Column) -> Column:
 def _matched(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The classes ``later`` of pairs whose shingles really are similar to those of ``earlier``."""
     sets = classes.select("class", "shingles")
-    both = pairs.select("later", "earlier").distinct()
+    both = stored(pairs.select("later", "earlier").distinct(), "pairs")  # Spark knows the size of a stored table
     both = both.join(sets.toDF("later", "x"), "later").join(sets.toDF("earlier", "y"), "earlier")
     return both.where(_enough(F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y")))).select(F.col("later").alias("class")).distinct()
 
