@@ -19,7 +19,7 @@ that goes itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,46 +105,54 @@ def _shared(docs: DataFrame, ranks: np.ndarray) -> KeyFilter:
     return KeyFilter(shared_keys(docs, keys))
 
 
-def _candidates(docs: DataFrame, ranks: np.ndarray, shared: KeyFilter) -> DataFrame:
-    """``doc_id``, ``line`` (its number) and ``class`` of every line with a shared class or prefix shingle.
-
-    The first line of a class in a run of texts also has its ``shingles`` and the shared ones in its ``prefix``;
-    they are null if there are none, and for the other lines.
-    """
+def _line_rows(docs: DataFrame, ranks: np.ndarray, schema: str, describe: Callable[[Lines, np.ndarray, np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
+    """Rows that ``describe`` makes of a run's lines, given where its texts start, their ids, and which lines are the first of a class."""
+    names = [part.split()[0] for part in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             ids = batch.column(0).to_numpy(False)
             for low, high in runs(offsets):
-                start = offsets[low]
-                bounds = offsets[low : high + 1] - start
-                found = Lines(data[start : offsets[high]], bounds, ranks)
-                if not len(found.lines):
-                    continue
-                hit = found.in_prefix.copy()
-                hit[hit] = shared.passes(found.keys[hit])
-                hits = np.add.reduceat(hit, found.first, dtype=np.int64)
-                speaks = np.zeros(len(hits), bool)
-                speaks[np.unique(found.classes, return_index=True)[1]] = True
-                speaks &= hits > 0
-                keep = speaks | shared.passes(found.classes)
-                inside = np.repeat(speaks, found.size)
-                silent = pa.array(~speaks[keep])
-                prefix = pa.StructArray.from_arrays([pa.array(found.keys[inside & hit].view(np.int64)), pa.array(found.position[inside & hit].astype(np.int32))], names=["key", "position"])
-
-                def lists(count: np.ndarray, values: pa.Array) -> pa.Array:
-                    ends = np.concatenate([[0], np.cumsum(np.where(speaks, count, 0)[keep])])
-                    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values, mask=silent)
-
-                doc, number = _places(found, bounds, ids[low:high])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[keep]), pa.array(number[keep]), pa.array(found.classes[keep].view(np.int64)),
-                     lists(found.size, pa.array(found.keys[inside].view(np.int64))), lists(hits, prefix)],
-                    names=["doc_id", "line", "class", "shingles", "prefix"])
+                bounds = offsets[low : high + 1] - offsets[low]
+                found = Lines(data[offsets[low] : offsets[high]], bounds, ranks)
+                if len(found.lines):
+                    first = np.zeros(len(found.lines), bool)
+                    first[np.unique(found.classes, return_index=True)[1]] = True
+                    yield pa.RecordBatch.from_arrays(describe(found, bounds, ids[low:high], first), names=names)
         release_memory()
 
-    return docs.mapInArrow(cut, "doc_id long, line int, class long, shingles array<long>, prefix array<struct<key: long, position: int>>")
+    return docs.mapInArrow(cut, schema)
+
+
+def _lists(count: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32)), pa.array(values))
+
+
+def _candidates(docs: DataFrame, ranks: np.ndarray, shared: KeyFilter) -> DataFrame:
+    """Every line with a shared class or prefix shingle: its number, class, count of shingles, and the shared shingles
+    of its prefix with their positions. Of the lines of a class in a run of texts, only the first lists those."""
+
+    def describe(found: Lines, bounds: np.ndarray, ids: np.ndarray, first: np.ndarray) -> list[pa.Array]:
+        hit = found.in_prefix & np.repeat(first, found.size)
+        hit[hit] = shared.passes(found.keys[hit])
+        hits = np.add.reduceat(hit, found.first, dtype=np.int64)
+        keep = (hits > 0) | shared.passes(found.classes)
+        doc, number = _places(found, bounds, ids)
+        return [pa.array(doc[keep]), pa.array(number[keep]), pa.array(found.classes[keep].view(np.int64)), pa.array(found.size[keep].astype(np.int32)),
+                _lists(hits[keep], found.keys[hit].view(np.int64)), _lists(hits[keep], found.position[hit].astype(np.int32))]
+
+    return _line_rows(docs, ranks, "doc_id long, line int, class long, size int, keys array<long>, positions array<int>", describe)
+
+
+def _shingle_sets(docs: DataFrame, ranks: np.ndarray, wanted: KeyFilter) -> DataFrame:
+    """``class`` and ``shingles`` of the wanted classes, and of a few others."""
+
+    def describe(found: Lines, bounds: np.ndarray, ids: np.ndarray, first: np.ndarray) -> list[pa.Array]:
+        keep = first & wanted.passes(found.classes)
+        return [pa.array(found.classes[keep].view(np.int64)), _lists(found.size[keep], found.keys[np.repeat(keep, found.size)].view(np.int64))]
+
+    return _line_rows(docs, ranks, "class long, shingles array<long>", describe).groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
 def _enough(a: Column, b: Column, shared: Column) -> Column:
@@ -152,12 +160,16 @@ def _enough(a: Column, b: Column, shared: Column) -> Column:
     return shared * (SIMILAR[0] + SIMILAR[1]) >= (a + b) * SIMILAR[0]
 
 
-def _matched(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes ``later`` of pairs whose shingles really are similar to those of ``earlier``."""
-    sets = classes.select("class", "shingles")
-    both = stored(pairs.select("later", "earlier").distinct(), "pairs")  # Spark knows the size of a stored table
-    both = both.join(sets.toDF("later", "x"), "later").join(sets.toDF("earlier", "y"), "earlier")
-    return both.where(_enough(F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y")))).select(F.col("later").alias("class")).distinct()
+def _matched(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """The classes ``later`` of pairs whose shingles really are similar to those of ``earlier``.
+
+    Sets of shingles are as large as the texts, so only those of these pairs are taken from the texts.
+    """
+    pairs = stored(pairs.select("later", "earlier").distinct(), "pairs")
+    sets = _shingle_sets(docs, ranks, KeyFilter(pairs.select(F.explode(F.array("later", "earlier")).alias("key"))))
+    both = pairs.join(sets.toDF("later", "x"), "later").join(sets.toDF("earlier", "y"), "earlier")
+    similar = _enough(F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y")))
+    return stored(both.where(similar).select(F.col("later").alias("class")).distinct(), "similar")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -171,10 +183,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     lines = stored(_candidates(docs, ranks, _shared(docs, ranks)), "lines")
     place = F.struct("doc_id", "line")
-    known = stored(lines.groupBy("class").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), F.first("shingles", True).alias("shingles"), F.first("prefix", True).alias("prefix")), "classes")
-    classes = known.where("prefix is not null")
-    rows = classes.select("class", "first", F.size("shingles").alias("size"), F.explode("prefix").alias("p")).select("class", "first", "size", "p.key", "p.position")
+    known = stored(lines.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("size").alias("size")), "classes")
+    prefixes = lines.select("class", F.explode(F.arrays_zip("keys", "positions")).alias("p")).select("class", "p.keys", "p.positions").distinct()
+    rows = stored(prefixes.join(known, "class").select("class", "first", "size", F.col("keys").alias("key"), F.col("positions").alias("position")), "prefixes")
 
     def may_match(pairs: DataFrame) -> DataFrame:
         rest = F.least(F.col("size") - F.col("position"), F.col("size2") - F.col("position2"))  # the shared one and all after it
@@ -183,10 +194,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     earliest = rows.groupBy("key").agg(F.min(F.struct("first", "class", "size", "position")).alias("e")).select(
         "key", F.col("e.class").alias("class2"), F.col("e.size").alias("size2"), F.col("e.position").alias("position2"))
-    settled = stored(_matched(may_match(rows.join(earliest, "key").where("class != class2")), classes), "settled")
+    settled = _matched(may_match(rows.join(earliest, "key").where("class != class2")), docs, ranks)
     open_rows = rows.join(settled, "class", "left_anti")
     others = rows.toDF("class2", "first2", "size2", "key", "position2")
-    rest = _matched(may_match(open_rows.join(others, "key").where("first2 < first")), classes)
+    rest = _matched(may_match(open_rows.join(others, "key").where("first2 < first")), docs, ranks)
     near = settled.unionByName(rest).distinct().withColumn("near", F.lit(True))
     gone = known.select("class", "first", "n").join(near, "class", "left").where("n > 1 or near")
     again = gone.select("class", "first", F.coalesce("near", F.lit(False)).alias("near"))
