@@ -480,3 +480,26 @@ def returns_by_article(sales: DataFrame) -> DataFrame:
 
 def run_returns_by_article(spark, data_dir):
     return returns_by_article(receipts(spark, data_dir))
+
+
+def price_change_effect(sales: DataFrame, days: int = 28) -> DataFrame:
+    """Units of an article in the ``days`` before and from each change of its price.
+
+    A date's price is the one most of its lines carry, the lower one on a tie.
+    Lines are reduced to one row per article and date before the windows.
+    """
+    lines = sales.where("sale_date is not null and article is not null").withColumn("article", normalized("article"))
+    prices = lines.groupBy("article", "sale_date", "unit_price").agg(F.count("*").alias("n"), F.sum("quantity").alias("units"))
+    price = F.max(F.when(F.col("unit_price") != 0, F.struct("n", (-F.col("unit_price")).alias("minus"))))
+    daily = prices.groupBy("article", "sale_date").agg((-price["minus"]).cast("decimal(10,2)").alias("new_price"), F.sum("units").alias("units"))
+    by_date = Window.partitionBy("article").orderBy("sale_date")
+    by_day = Window.partitionBy("article").orderBy(F.unix_date("sale_date"))
+    found = daily.withColumns({
+        "old_price": F.last("new_price", ignorenulls=True).over(by_date.rowsBetween(Window.unboundedPreceding, -1)),
+        "units_before": F.coalesce(F.sum("units").over(by_day.rangeBetween(-days, -1)), F.lit(0)).cast("long"),
+        "units_after": F.coalesce(F.sum("units").over(by_day.rangeBetween(0, days - 1)), F.lit(0)).cast("long")})
+    return found.where("new_price != old_price").select("article", F.col("sale_date").alias("change_date"), "old_price", "new_price", "units_before", "units_after")
+
+
+def run_price_change_effect(spark, data_dir):
+    return price_change_effect(receipts(spark, data_dir))

@@ -553,3 +553,44 @@ def order_corrections(orders: DataFrame) -> DataFrame:
 
 def run_order_corrections(spark, data_dir):
     return order_corrections(_t(spark, data_dir).shop_orders)
+
+
+def _with_score(customers: DataFrame, measure: F.Column, bucket: F.Column, name: str) -> DataFrame:
+    """``customers`` with a score ``name`` from 1 to 5: 1 + floor(5 * share of customers with a lower ``measure``).
+
+    Customers are counted per value. Values are summed up within their bucket,
+    and only the buckets' totals meet in one task.
+    """
+    rows = customers.withColumn("_value", measure)
+    values = rows.groupBy("_value").agg(F.count("*").alias("_n")).withColumn("_bucket", bucket)
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    totals = values.groupBy("_bucket").agg(F.sum("_n").alias("_total")).select(
+        "_bucket", F.coalesce(F.sum("_total").over(before(Window.orderBy("_bucket"))), F.lit(0)).alias("_lower"),
+        F.sum("_total").over(Window.partitionBy()).alias("_all"))
+    inside = F.coalesce(F.sum("_n").over(before(Window.partitionBy("_bucket").orderBy("_value"))), F.lit(0))
+    scores = values.withColumn("_inside", inside).join(totals, "_bucket").select(
+        "_value", (F.expr("5 * (_lower + _inside) div _all") + 1).cast("int").alias(name))
+    return rows.join(scores, "_value").drop("_value")
+
+
+def rfm_segments(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer's last order, number of orders and money paid, scored from 1 to 5 against all customers.
+
+    Orders count in their latest load; those of unknown customer keys are left out.
+    """
+    o = latest_orders(orders, ["fk_customer", "order_date", "price_paid"])
+    keyed = o.groupBy("fk_customer").agg(F.max("order_date").alias("last"), F.count("*").alias("orders"), F.sum("price_paid").alias("paid"))
+    known = keyed.join(customers.select(F.col("sk_customer").alias("fk_customer"), "customer_id"), "fk_customer")
+    each = known.groupBy("customer_id").agg(F.max("last").alias("last"), F.sum("orders").alias("orders"),
+                                            F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY).alias("paid"))
+    end = each.agg(F.max("last")).scalar()
+    found = each.select("customer_id", F.date_diff(end, "last").alias("recency_days"), "orders", "paid")
+    found = _with_score(found, -F.col("recency_days"), F.col("_value"), "recency_score")
+    found = _with_score(found, F.col("orders"), F.col("_value"), "frequency_score")
+    return _with_score(found, F.col("paid"), F.floor(F.col("_value") / 100), "monetary_score").select(
+        "customer_id", "recency_days", "orders", "paid", "recency_score", "frequency_score", "monetary_score")
+
+
+def run_rfm_segments(spark, data_dir):
+    t = _t(spark, data_dir)
+    return rfm_segments(t.shop_orders, t.customer_dimension)

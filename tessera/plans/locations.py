@@ -1,10 +1,12 @@
-"""Validation of the location table before polling the weather API."""
+"""Validation and cleaning of the location table before polling the weather API."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import new_run_dir
+from tessera.sources.sinks import write_version
 from tessera.sources.tables import read_table
 
 # A clean postal code: letter, digit, letter, digit, letter, digit; capitals, no blanks.
@@ -32,3 +34,31 @@ def validate(locations: DataFrame) -> DataFrame:
 
 def run_validate(spark, data_dir):
     return validate(read_table(spark, data_dir, "postal_locations"))
+
+
+def with_clean_code(locations: DataFrame) -> DataFrame:
+    """Location rows with ``postal_code`` without white space and in capitals, and whether it then is ``valid``."""
+    code = F.translate(F.regexp_replace("postal_code", r"(?U)\s", ""), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    rows = locations.select(*COLUMNS).withColumn("raw_code", F.col("postal_code")).withColumn("postal_code", code)
+    return rows.withColumn("valid", F.coalesce(F.col("postal_code").rlike(POSTAL_CODE_PATTERN), F.lit(False)))
+
+
+def clean(locations: DataFrame) -> DataFrame:
+    """One location per valid normalised postal code, all its columns from one row.
+
+    Rows with a usable city go first, then the smallest values, so the order of
+    the input does not matter. The choice is a grouped minimum, combined before
+    the shuffle.
+    """
+    unusable = F.coalesce(F.length("city") > CITY_LIMIT, F.lit(True))
+    best = F.min(F.struct(unusable.alias("unusable"), *COLUMNS[1:])).alias("best")
+    rows = with_clean_code(locations).where("valid")
+    return rows.groupBy("postal_code").agg(best).select("postal_code", *(f"best.{c}" for c in COLUMNS[1:]))
+
+
+def run_clean(spark, data_dir, out_dir: str | None = None):
+    """The locations to poll; rows with an invalid code are written to ``quarantine`` under ``out_dir``."""
+    locations = read_table(spark, data_dir, "postal_locations")
+    bad = with_clean_code(locations).where("not valid").select(F.col("raw_code").alias("postal_code"), *COLUMNS[1:])
+    write_version(bad, f"{out_dir or new_run_dir(spark, 'locations')}/quarantine")
+    return clean(locations)
