@@ -103,7 +103,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
         doc = np.searchsorted(bounds, at, side="right") - 1
         first, last = np.maximum(at - around, bounds[doc]), np.minimum(at + around, bounds[doc + 1])
         raw = text.tobytes()
-        near = [raw[a:b].decode().split() for a, b in zip(starts[first].tolist(), ends[last - 1].tolist())]
+        # only ASCII blanks part words, which is how bytes are split; the words may hold others
+        near = [b" ".join(raw[a:b].split()).decode().split(" ") for a, b in zip(starts[first].tolist(), ends[last - 1].tolist())]
         rows = pa.StructArray.from_arrays(
             [pa.array(found.view(np.int64)), pa.array((at - bounds[doc]).astype(np.int32)), pa.array((first - bounds[doc]).astype(np.int32)), pa.array(near, pa.list_(pa.string()))],
             names=["key", "at", "first", "near"])

@@ -27,14 +27,14 @@ def plain(text, items) -> tuple:
 
 def test_equals_a_plain_search(spark):
     rng = random.Random(4)
-    words = ["the", "of", "and", "Ünder", "été", "x1", "B-c", "漢字", *(f"w{i}" for i in range(25))]
+    words = ["the", "of", "and", "Ünder", "été", "x1", "B-c", "漢字", "hard\u00a0blank", "\u2003", *(f"w{i}" for i in range(25))]
     make = lambda n: " ".join(rng.choices(words, k=n))
     items = [(i, make(rng.choice([1, 2, 3, 5, 12, 13, 14, 40]))) for i in range(30)] + [(90, None), (91, "..."), (92, make(20)), (92, make(20)), (7, make(30))]
     docs = [(0, None), (1, ""), (2, "the"), (3, "?!")]
     for i in range(10, 90):
         parts = [make(rng.randint(0, 60))]
         for _ in range(rng.randint(0, 3)):
-            body = (rng.choice(items)[1] or "").split()
+            body = (rng.choice(items)[1] or "").split(" ")
             low = rng.randint(0, 5)
             parts += [", ".join(body[low:]).upper(), make(rng.randint(0, 200))]
         docs.append((i, "\n".join(parts)))
