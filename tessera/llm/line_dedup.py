@@ -204,17 +204,38 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line", "class").join(again, "class").where(F.col("near") | (place != F.col("first"))).select("doc_id", "line")
 
 
+def _by_key(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: those whose ``_id`` may be in ``wanted``, and those that need not be joined with it.
+
+    Texts are by far the widest column, so a join should shuffle no more of them than it changes.
+    """
+    known = KeyFilter(wanted.select(F.xxhash64("_id").alias("key")))
+    marked = docs.withColumn("_key", F.xxhash64("_id"))
+
+    def part(inside: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(batch.num_columns - 1).to_numpy(False).view(np.uint64)
+                yield batch.filter(pa.array(known.passes(keys) == inside))
+            release_memory()
+
+        return marked.mapInArrow(pick, marked.schema).drop("_key")
+
+    return part(True), part(False)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, and ``n_lines`` and ``n_removed``: how many lines a text had and lost.
 
     The text that stays is its other lines in order. A null text stays null and
     has no lines. Columns of these two names are replaced, all others kept.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("gone")).withColumnRenamed("doc_id", "gone_id")
+    gone = stored(repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone")), "gone")
+    losing, intact = _by_key(docs.drop("n_lines", "n_removed").withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))), gone)
     cut = F.split("text", "\n", -1)
-    joined = docs.drop("n_lines", "n_removed").join(gone, F.coalesce("doc_id", F.lit((1 << 63) - 1)) == F.col("gone_id"), "left")
-    keep = F.filter(F.transform(cut, lambda line, i: F.when(~F.array_contains("gone", i), line)), lambda line: line.isNotNull())
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(keep, "\n"))
+    joined = losing.join(gone, "_id", "left").unionByName(intact.withColumn("_gone", F.lit(None).cast("array<int>")))
+    keep = F.filter(F.transform(cut, lambda line, i: F.when(~F.array_contains("_gone", i), line)), lambda line: line.isNotNull())
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(keep, "\n"))
     lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(cut))
-    joined = joined.withColumns({"n_lines": lines, "n_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))})
-    return joined.withColumn("text", text).drop("gone", "gone_id")
+    joined = joined.withColumns({"n_lines": lines, "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))})
+    return joined.withColumn("text", text).drop("_gone", "_id")
