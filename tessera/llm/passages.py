@@ -195,7 +195,10 @@ def _pieces(table: pa.Table, work) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``end``: byte ranges, possibly overlapping, that copy a document with a smaller id."""
+    """``doc_id``, ``text_key``, ``start`` and ``end``: byte ranges, possibly overlapping, that copy a document with a smaller id.
+
+    Ids may be missing or repeated, so the ``text_key`` tells which text of an id is meant.
+    """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.col("text").cast("string").alias("text"))
     ranks = rarity(docs.select("text"), lambda data, offsets: anchor_keys(data) if len(data) >= ANCHOR else np.zeros(0, np.uint64))
 
@@ -211,7 +214,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            ids = batch.column(0).to_numpy(False)
+            ids, texts = (batch.column(c).to_numpy(False) for c in (0, 2))
             for low, high in runs(offsets):
                 part, bounds = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
                 anchors, starts, ends = contexts(part, bounds, ranks)
@@ -220,25 +223,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 hit = known.passes(keys)
                 keep, keys = keep[hit], keys[hit]
                 doc = np.searchsorted(bounds, starts[keep], side="right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), ids[low + doc], starts[keep] - bounds[doc], ends[keep] - bounds[doc])], names=["key", "doc_id", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), ids[low + doc], texts[low + doc], starts[keep] - bounds[doc], ends[keep] - bounds[doc])],
+                                                 names=["key", "doc_id", "text_key", "start", "end"])
 
-    found = docs.mapInArrow(look_up, "key long, doc_id long, start long, end long").join(decided, "key")
+    found = docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(look_up, "key long, doc_id long, text_key long, start long, end long").join(decided, "key")
     whole = F.array(F.struct(F.col("start"), F.col("end")))
     parts = F.transform("spans", lambda s: F.struct((F.col("start") + s["start"]).alias("start"), (F.col("start") + s["end"]).alias("end")))
-    return found.select("doc_id", F.explode(F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(parts)).alias("span")).select("doc_id", "span.*")
+    return found.select("doc_id", "text_key", F.explode(F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(parts)).alias("span")).select("doc_id", "text_key", "span.*")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).
 
     Document ids order the copies; a null id comes last, and rows with equal ids
-    do not remove each other's text. Null texts are empty. Columns with the new
+    do not remove each other's text, but each loses what it copies itself. Null texts are empty. Columns with the new
     names are replaced, all others kept.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("removed")).withColumnRenamed("doc_id", "_removed_id")
-    flat = spans.select("_removed_id", F.transform("removed", lambda s: s["start"]).alias("_removed_from"), F.transform("removed", lambda s: s["end"]).alias("_removed_to"))
+    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_removed_id"), F.col("text_key").alias("_text_key")).agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+    flat = spans.select("_removed_id", "_text_key", F.transform("removed", lambda s: s["start"]).alias("_removed_from"), F.transform("removed", lambda s: s["end"]).alias("_removed_to"))
     names = ["kept", "n_bytes", "n_removed", "n_spans"]
-    joined = docs.drop(*names).join(flat, F.coalesce("doc_id", F.lit(LAST)) == F.col("_removed_id"), "left").drop("_removed_id")
+    keyed = docs.drop(*names).withColumns({"_removed_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "_text_key": F.xxhash64(F.col("text").cast("string"))})
+    joined = keyed.join(flat, ["_removed_id", "_text_key"], "left").drop("_removed_id", "_text_key")
     columns = joined.columns
     start_at, end_at, text_at = (columns.index(c) for c in ("_removed_from", "_removed_to", "text"))
     schema = docs.drop(*names).schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")

@@ -46,5 +46,14 @@ def test_equals_a_plain_search(spark):
     assert len(found) == len(rows)
 
 
+def test_each_text_of_a_shared_id_loses_only_its_own_copies(spark):
+    rng = random.Random(9)
+    make = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    common = make(80)
+    rows = [(1, common), *((i, t) for i in (2, None) for t in (make(60) + common, make(200), make(9), common + make(70)))]
+    found = {(r.doc_id, r.text): (r.n_removed, bytes(r.kept).decode()) for r in passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(i, t): (80, t.replace(common, "")) if i != 1 and common in t else (0, t) for i, t in rows}
+
+
 def test_an_empty_table(spark):
     assert passages.drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
