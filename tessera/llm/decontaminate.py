@@ -91,6 +91,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
     equal in id and text count as one; a benchmark item without an id hits
     words but is not listed. Other columns are left out.
     """
+    return _judged(docs, benchmark, window_words, one_in).drop("row")
+
+
+def _judged(docs: DataFrame, benchmark: DataFrame, window_words: int, one_in: int) -> DataFrame:
+    """``contamination`` with the ``row`` that tells texts of one id, or of none, apart."""
     windows = stored(item_windows(benchmark, window_words), "windows")
     sizes = [r[0] for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()]
     windows = stored(_rarest(windows, docs, sizes), "rarest") if sizes else windows.selectExpr("item_id", "words", "0L key", "0 before")
@@ -122,11 +127,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
     found = hits.groupBy("doc_id", "row").agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n")), lambda sofar, span: F.struct(
         F.greatest(sofar["upto"], span["end"]).alias("upto"), (sofar["n"] + F.greatest(span["end"] - F.greatest(span["start"], sofar["upto"]), F.lit(0))).alias("n")))["n"]
-    return found.select("doc_id", "n_words", covered.alias("n_hit"), "item_ids").withColumn(
+    return found.select("doc_id", "row", "n_words", covered.alias("n_hit"), "item_ids").withColumn(
         "contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, one_in: int = 20) -> DataFrame:
-    """``docs`` without the contaminated ones; rows that share an id stay or go together."""
-    found = contamination(docs, benchmark, window_words, one_in).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without the contaminated ones; each row is judged by its own text, whether or not it has an id of its own."""
+    found = _judged(docs, benchmark, window_words, one_in).where("contaminated").select(F.struct("doc_id", "row").alias("_row"))
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("doc_id", "text").alias("row"))).join(found, "_row", "left_anti").drop("_row")

@@ -81,10 +81,10 @@ class Lines:
         self.in_prefix = self.position <= np.repeat(self.size - need, self.size)
 
 
-def _places(found: Lines, bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Document ids and line numbers of the lines of a run whose texts start at ``bounds``."""
+def _places(found: Lines, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts and line numbers of the lines of a run whose texts start at ``bounds``."""
     doc = np.searchsorted(bounds, found.starts[found.lines], side="right") - 1
-    return ids[doc], (found.lines - np.searchsorted(found.starts, bounds[doc])).astype(np.int32)
+    return doc, (found.lines - np.searchsorted(found.starts, bounds[doc])).astype(np.int32)
 
 
 def _shared(docs: DataFrame, ranks: np.ndarray) -> KeyFilter:
@@ -95,31 +95,30 @@ def _shared(docs: DataFrame, ranks: np.ndarray) -> KeyFilter:
         _, first = np.unique(found.classes, return_index=True)
         _, back = np.unique(found.classes[::-1], return_index=True)
         ends = np.union1d(first, len(found.classes) - 1 - back)  # two places tell as much as all
-        doc, number = (x[ends].astype(np.uint64) for x in _places(found, offsets, ids))
+        doc, number = (x[ends] for x in _places(found, offsets))
         sent = np.zeros(len(found.classes), bool)
         sent[first] = True
         sent = np.repeat(sent, found.size) & found.in_prefix
         return (np.concatenate([found.classes[ends], found.keys[sent]]),
-                np.concatenate([(doc + np.uint64(1)) * MIX + number, np.repeat(found.classes, found.size)[sent]]))
+                np.concatenate([(ids[doc].astype(np.uint64) + np.uint64(1)) * MIX + number.astype(np.uint64), np.repeat(found.classes, found.size)[sent]]))
 
-    return KeyFilter(shared_keys(docs, keys))
+    return KeyFilter(shared_keys(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"), keys))
 
 
-def _line_rows(docs: DataFrame, ranks: np.ndarray, schema: str, describe: Callable[[Lines, np.ndarray, np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
-    """Rows that ``describe`` makes of a run's lines, given where its texts start, their ids, and which lines are the first of a class."""
+def _line_rows(docs: DataFrame, ranks: np.ndarray, schema: str, describe: Callable[[Lines, np.ndarray, pa.RecordBatch, np.ndarray], list[pa.Array]]) -> DataFrame:
+    """Rows that ``describe`` makes of a run's lines, given where its texts start, their rows, and which lines are the first of a class."""
     names = [part.split()[0] for part in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            ids = batch.column(0).to_numpy(False)
             for low, high in runs(offsets):
                 bounds = offsets[low : high + 1] - offsets[low]
                 found = Lines(data[offsets[low] : offsets[high]], bounds, ranks)
                 if len(found.lines):
                     first = np.zeros(len(found.lines), bool)
                     first[np.unique(found.classes, return_index=True)[1]] = True
-                    yield pa.RecordBatch.from_arrays(describe(found, bounds, ids[low:high], first), names=names)
+                    yield pa.RecordBatch.from_arrays(describe(found, bounds, batch.slice(low, high - low), first), names=names)
         release_memory()
 
     return docs.mapInArrow(cut, schema)
@@ -130,25 +129,27 @@ def _lists(count: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def _candidates(docs: DataFrame, ranks: np.ndarray, shared: KeyFilter) -> DataFrame:
-    """Every line with a shared class or prefix shingle: its number, class, count of shingles, and the shared shingles
+    """Every line with a shared class or prefix shingle: its text and number, class, count of shingles, and the shared shingles
     of its prefix with their positions. Of the lines of a class in a run of texts, only the first lists those."""
 
-    def describe(found: Lines, bounds: np.ndarray, ids: np.ndarray, first: np.ndarray) -> list[pa.Array]:
+    def describe(found: Lines, bounds: np.ndarray, rows: pa.RecordBatch, first: np.ndarray) -> list[pa.Array]:
         hit = found.in_prefix & np.repeat(first, found.size)
         hit[hit] = shared.passes(found.keys[hit])
         hits = np.add.reduceat(hit, found.first, dtype=np.int64)
         keep = (hits > 0) | shared.passes(found.classes)
-        doc, number = _places(found, bounds, ids)
-        return [pa.array(doc[keep]), pa.array(number[keep]), pa.array(found.classes[keep].view(np.int64)), pa.array(found.size[keep].astype(np.int32)),
+        doc, number = _places(found, bounds)
+        ids, texts = (rows.column(c).to_numpy(False)[doc[keep]] for c in (0, 2))
+        return [pa.array(ids), pa.array(texts), pa.array(number[keep]), pa.array(found.classes[keep].view(np.int64)), pa.array(found.size[keep].astype(np.int32)),
                 _lists(hits[keep], found.keys[hit].view(np.int64)), _lists(hits[keep], found.position[hit].astype(np.int32))]
 
-    return _line_rows(docs, ranks, "doc_id long, line int, class long, size int, keys array<long>, positions array<int>", describe)
+    schema = "doc_id long, text_key long, line int, class long, size int, keys array<long>, positions array<int>"
+    return _line_rows(docs.withColumn("text_key", F.xxhash64("text")), ranks, schema, describe)
 
 
 def _shingle_sets(docs: DataFrame, ranks: np.ndarray, wanted: KeyFilter) -> DataFrame:
     """``class`` and ``shingles`` of the wanted classes, and of a few others."""
 
-    def describe(found: Lines, bounds: np.ndarray, ids: np.ndarray, first: np.ndarray) -> list[pa.Array]:
+    def describe(found: Lines, bounds: np.ndarray, rows: pa.RecordBatch, first: np.ndarray) -> list[pa.Array]:
         keep = first & wanted.passes(found.classes)
         return [pa.array(found.classes[keep].view(np.int64)), _lists(found.size[keep], found.keys[np.repeat(keep, found.size)].view(np.int64))]
 
@@ -173,16 +174,17 @@ def _matched(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line`` (from 0) of every line that matches an earlier one, by document id and then line number.
+    """``doc_id``, ``text_key`` and ``line`` (from 0) of every line that matches an earlier one, by document id and then line number.
 
-    Lines without letters or digits never match. Rows without an id come last
-    and count as one document.
+    Lines without letters or digits never match. Rows without an id come last.
+    Different texts of one id, or of none, are documents of their own, in the
+    order of their keys; rows equal in id and text count as one.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.col("text").cast("string").alias("text"))
     ranks = rarity(docs.select("text"), lambda data, offsets: line_shingles(data, line_offsets(data, offsets))[0])
 
     lines = stored(_candidates(docs, ranks, _shared(docs, ranks)), "lines")
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "text_key", "line")
     known = stored(lines.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("size").alias("size")), "classes")
     prefixes = lines.select("class", F.explode(F.arrays_zip("keys", "positions")).alias("p")).select("class", "p.keys", "p.positions").distinct()
     rows = stored(prefixes.join(known, "class").select("class", "first", "size", F.col("keys").alias("key"), F.col("positions").alias("position")), "prefixes")
@@ -201,16 +203,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = settled.unionByName(rest).distinct().withColumn("near", F.lit(True))
     gone = known.select("class", "first", "n").join(near, "class", "left").where("n > 1 or near")
     again = gone.select("class", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    return lines.select("doc_id", "line", "class").join(again, "class").where(F.col("near") | (place != F.col("first"))).select("doc_id", "line")
+    return lines.select("doc_id", "text_key", "line", "class").join(again, "class").where(F.col("near") | (place != F.col("first"))).select("doc_id", "text_key", "line")
 
 
 def _by_key(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` in two parts: those whose ``_id`` may be in ``wanted``, and those that need not be joined with it.
+    """``docs`` in two parts: those whose ``_id`` and ``_text_key`` may be in ``wanted``, and those that need not be joined with it.
 
     Texts are by far the widest column, so a join should shuffle no more of them than it changes.
     """
-    known = KeyFilter(wanted.select(F.xxhash64("_id").alias("key")))
-    marked = docs.withColumn("_key", F.xxhash64("_id"))
+    known = KeyFilter(wanted.select(F.xxhash64("_id", "_text_key").alias("key")))
+    marked = docs.withColumn("_key", F.xxhash64("_id", "_text_key"))
 
     def part(inside: bool) -> DataFrame:
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,12 +232,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     The text that stays is its other lines in order. A null text stays null and
     has no lines. Columns of these two names are replaced, all others kept.
     """
-    gone = stored(repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone")), "gone")
-    losing, intact = _by_key(docs.drop("n_lines", "n_removed").withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))), gone)
+    gone = stored(repeated_lines(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key")).agg(F.collect_set("line").alias("_gone")), "gone")
+    keys = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_text_key": F.xxhash64(F.col("text").cast("string"))}
+    losing, intact = _by_key(docs.drop("n_lines", "n_removed").withColumns(keys), gone)
     cut = F.split("text", "\n", -1)
-    joined = losing.join(gone, "_id", "left").unionByName(intact.withColumn("_gone", F.lit(None).cast("array<int>")))
+    joined = losing.join(gone, ["_id", "_text_key"], "left").unionByName(intact.withColumn("_gone", F.lit(None).cast("array<int>")))
     keep = F.filter(F.transform(cut, lambda line, i: F.when(~F.array_contains("_gone", i), line)), lambda line: line.isNotNull())
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(keep, "\n"))
     lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(cut))
     joined = joined.withColumns({"n_lines": lines, "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))})
-    return joined.withColumn("text", text).drop("_gone", "_id")
+    return joined.withColumn("text", text).drop("_gone", "_id", "_text_key")

@@ -107,7 +107,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def keep_one(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` without near-duplicates: of each component the document with the smallest id stays.
 
-    Rows that share an id are one document and stay or go together.
+    Different texts of one id, or of none, are documents of their own; those
+    without an id come last. Rows equal in id and text stay or go together, but
+    of equal texts without an id only one stays.
     """
-    later = near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+    later = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words, max_bits).where("doc_id != component_id")
+    once = docs.where("doc_id is not null").unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
+    return once.withColumn("_row", row).join(later.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")

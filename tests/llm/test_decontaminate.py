@@ -44,6 +44,14 @@ def test_equals_a_plain_search(spark):
     assert found == {i: plain(t, items) for i, t in docs}
 
 
+def test_contaminated_texts_go_with_and_without_an_id(spark):
+    item = " ".join(f"w{i}" for i in range(15))
+    rows = [(i, text) for i in (1, None) for text in (f"see {item}", "nothing of it", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([r for r in rows if r[1] != f"see {item}"], key=str)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -48,5 +48,16 @@ def test_equals_comparing_all_lines(spark):
     assert all(r.n_lines == (0 if t is None else t.count("\n") + 1) for i, t in rows for r in [found[i]])
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    again = "this line stands in two of the texts"
+    rows = [(1, "first line of all\nsome other words")]
+    for i in (2, None):
+        rows += [(i, f"first line of all\nonly here {i}"), (i, f"a line of its own {i}\nand one more {i}"), (i, f"{again} {i}\nleft {i}"), (i, f"{again} {i}\nright {i}")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lines = sorted(line for r in found for line in r.text.split("\n"))
+    assert lines == sorted({line for _, text in rows for line in text.split("\n")})
+    assert sum(r.n_removed for r in found) == 4 and len(found) == len(rows)
+
+
 def test_an_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -76,6 +76,13 @@ def test_documents_and_odd_rows(spark):
     assert kept == {i for i, r in found.items() if r.component_id == i}
 
 
+def test_copies_without_an_id_go_and_other_texts_stay(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, one), (None, one), (None, two), (None, two), (None, two.upper()), (4, three), (4, one), (None, None)]
+    kept = [(r.doc_id, (r.text or "").lower()) for r in simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (None, two), (4, three), (None, "")], key=str)
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
