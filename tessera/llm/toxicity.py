@@ -9,6 +9,7 @@ corpus. A logistic model over parts of the restored words then scores the text.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,7 +30,11 @@ LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 DISGUISED, REPEATED, INSERTED, ODDLY_INSERTED = -2.0, -0.7, -2.5, -6.0
 EDGE, FOREIGN, LETTERS = 0, 27, 28  # codes of the character model; a-z are 1 to 26
 CODES = bytes(c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else FOREIGN if c >= 128 else EDGE for c in range(256))
+CONTINUED = bytes(range(0x80, 0xC0))  # bytes that go on with a character
+WIDTHS = np.array([1 if c < 0xC0 else 2 if c < 0xE0 else 3 if c < 0xF0 else 4 for c in range(256)])  # of a character, by its first byte
 PART = 5
+#: Numbers, amounts, dates and rows of such.
+NUMBER = re.compile(r"[-+(~$€£|\s]*\d[\d\s.,:;/()+\-–%°|]*[$€£]*")
 PUNCTUATION = ".,;:?!\"'()[]{}<>"
 
 
@@ -41,7 +46,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
             for low, high in runs(offsets):
-                codes = np.frombuffer(data[offsets[low] : offsets[high]].tobytes().translate(CODES), np.uint8).astype(np.int64)
+                codes = np.frombuffer(data[offsets[low] : offsets[high]].tobytes().translate(CODES, CONTINUED), np.uint8).astype(np.int64)
                 total += np.bincount((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], minlength=LETTERS**3)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["code", "n"])
@@ -60,18 +65,23 @@ def code(letter: str) -> int:
 
 
 def restore(word: str, model: list) -> str:
-    """The likeliest plain word behind a written one; ``model[a][b][c]`` is log P(c | a, b) by letter codes."""
+    """The likeliest plain word behind a written one; ``model[a][b][c]`` is log P(c | a, b) by letter codes.
+
+    In a word without any letter, a character written just twice stands for two letters.
+    """
+    letterless = not any(map(str.isalpha, word))
     best = {(EDGE, EDGE, ""): (0.0, None)}  # the last two letters and the written one; letters so far as linked pairs
-    for character in word:
+    for i, character in enumerate(word):
         after: dict = {}
+        twice = letterless and character in LOOKS_LIKE and word[i - 1 : i] == character and character not in (word[i - 2 : i - 1], word[i + 1 : i + 2])
         choices = [(x, DISGUISED) for x in LOOKS_LIKE.get(character, "")]
         if character.isalpha():
             choices.append((character, 0.0))
         for (a, b, last), (score, letters) in best.items():
             steps = [((b, c := code(x), x), score + cost + model[a][b][c], (letters, x)) for x, cost in choices]
-            if not character.isalpha():
+            if not character.isalpha() and not twice:
                 steps.append(((a, b, last), score + (ODDLY_INSERTED if character in LOOKS_LIKE else INSERTED), letters))
-            if last and (character == last or last in LOOKS_LIKE.get(character, "")):
+            if last and not twice and (character == last or last in LOOKS_LIKE.get(character, "")):
                 steps.append(((a, b, last), score + REPEATED, letters))
             for state, value, path in steps:
                 if state not in after or after[state][0] < value:
@@ -86,10 +96,12 @@ def restore(word: str, model: list) -> str:
 
 
 def plain_word(written: str, model: list) -> str:
-    """A word in lower case without punctuation; restored if its letters are mixed with others, stretched or spaced."""
+    """A word in lower case without punctuation; restored if its letters are mixed with others, all replaced, stretched or spaced."""
     word = written.lower().strip(PUNCTUATION)
     stretched = any(a == b == c for a, b, c in zip(word, word[1:], word[2:]))
-    if (word.isalpha() and not stretched) or not any(map(str.isalpha, word)):
+    if word.isalpha() and not stretched:
+        return word
+    if not any(map(str.isalpha, word)) and (NUMBER.fullmatch(word) or len(set(word) & set(LOOKS_LIKE)) < 2):
         return word
     return restore(written.lower().rstrip(".,;:?\"'").lstrip("\"'"), model)
 
@@ -110,7 +122,7 @@ def written_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if len(starts) < 3:
         return starts, ends
-    single = ends - starts == 1
+    single = ends - starts == WIDTHS[data[starts]]
     joined = single[1:] & single[:-1] & (starts[1:] == ends[:-1] + 1)  # with the word before
     joined &= ~np.isin(starts[1:], offsets)
     long = np.zeros_like(joined)

@@ -16,7 +16,8 @@ def letters(spark, sf001):
 
 
 @pytest.mark.parametrize("written, plain", [("1d10t", "idiot"), ("i d i o t", "idiot"), ("i.d.i.o.t", "idiot"), ("stuuuupid", "stupid"), ("$tup1d!", "stupid"),
-                                            ("m0r0n", "moron"), ("tr@sh", "trash"), ("Idiot,", "idiot"), ("books", "books"), ("same", "same"), ("l0000ser", "loser"), ("2023", "2023")])
+                                            ("m0r0n", "moron"), ("tr@sh", "trash"), ("Idiot,", "idiot"), ("books", "books"), ("same", "same"), ("l0000ser", "loser"), ("2023", "2023"),
+                                            ("@$$", "ass"), ("@$$!", "ass"), ("m é c h a n t", "méchant"), ("$100", "$100"), ("1 2 3", "1 2 3"), ("+1(555)123-45", "+1(555)123-45"), ("|", "|"), ("$$$", "$$$")])
 def test_restores_words(letters, written, plain):
     assert toxicity.plain_word(written, letters) == plain
 
@@ -44,6 +45,16 @@ def test_disguised_toxic_text_and_odd_rows(spark):
     assert min(score[0], score[1]) > 0.5 > max(score[i] for i in range(2, 7))
 
 
+def test_disguises_with_accents_and_without_letters(spark):
+    # the texts are made up for the test
+    good = "il a lu les mêmes vieux livres et elle était là à côté "
+    for insult, disguised in (("méchant", "m é c h a n t"), ("ass", "@$$")):
+        rows = [(i, good * 3 + (f"quel {insult} encore" if i % 3 == 0 else "à bientôt encore"), int(i % 3 == 0)) for i in range(90)]
+        model = toxicity.ToxicityModel.fit(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+        score = {r.doc_id: r.score for r in model.score(spark.createDataFrame([(0, good + disguised), (1, good + insult), (2, good)], "doc_id long, text string")).collect()}
+        assert score[0] == score[1] > score[2], disguised
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     model = toxicity.ToxicityModel.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
