@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_bpe, decontaminate, line_dedup, passages, simhash, token_records, url_filter, vectors
+from tessera.llm.exact_dedup import equal_texts
 from tessera.llm.language import LanguageModel
 from tessera.llm.samples import remainder
 from tessera.llm.toxicity import ToxicityModel
@@ -96,3 +97,8 @@ def run_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_vector_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links and components of all embeddings."""
     return vectors.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of the documents with an equal text stays."""
+    return equal_texts(table(spark, data_dir, "documents"))
