@@ -113,36 +113,37 @@ def _exchange(blocks: DataFrame, block_levels: int, fanout: int) -> DataFrame:
     return held.join(last.select("_tree", "_count"), "_tree").where("_block < _count").select("_tree", "_block", F.col("node").alias("top"), "upper")
 
 
-def prove(rows: DataFrame, tree: Column, order: list[str], fanout: int = 2) -> DataFrame:
-    """``rows`` with ``top``, the top of the row's tree, and ``proof``, what stands beside its path on each level, lowest first.
+def _climb_block(block: pa.Table, levels: int, fanout: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """``climb`` from the leaves of a block, which spans at most ``levels`` levels."""
+    return climb(block["leaf"].to_pylist(), min(height(block["_size"][0].as_py(), fanout), levels), fanout)
 
-    ``rows`` has the column ``leaf``, a hash in hex; rows of equal ``tree`` (null
-    is a value of its own) form one tree, with nulls first in ``order``. Rows that are
-    equal in ``order`` stand by their hash, so equal tables give equal tops.
-    """
+
+def _trees(rows: DataFrame, tree: Column, order: list[str], fanout: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their places in the trees of equal ``tree``; and the blocks of places, each with the ``top`` of its tree and the proof from its node to there."""
     block_levels = levels_within(BLOCK_NODES, fanout)
-    placed = _numbered(rows.drop("top", "proof").withColumn("_tree", F.struct(tree.alias("tree"))), order)
+    placed = _numbered(rows.withColumn("_tree", F.struct(tree.alias("tree"))), order)
     leaves = stored(placed.withColumn("_block", F.floor(F.col("_at") / fanout**block_levels)), "leaves")
-
-    def local_levels(block: pa.Table) -> int:
-        return min(height(block["_size"][0].as_py(), fanout), block_levels)
+    schema = leaves.select("_tree", "_block", "_size", F.col("leaf").alias("node")).schema
 
     def hash_block(key: tuple, block: pa.Table) -> pa.Table:
-        node, _ = climb(block.sort_by("_at")["leaf"].to_pylist(), local_levels(block), fanout)
+        node, _ = _climb_block(block.sort_by("_at"), block_levels, fanout)
         first = block.slice(0, 1)
-        return pa.table([first["_tree"], first["_block"], first["_size"], pa.array([node])], names=block_schema.names)
+        return pa.table([first["_tree"], first["_block"], first["_size"], pa.array([node])], names=schema.names)
 
-    nodes = leaves.select("_tree", "_block", "_size", "_at", "leaf")
-    block_schema = leaves.select("_tree", "_block", "_size", F.col("leaf").alias("node")).schema
-    blocks = stored(nodes.groupBy("_tree", "_block").applyInArrow(hash_block, block_schema), "blocks")
-    uppers = _exchange(blocks, block_levels, fanout)
+    nodes = leaves.select("_tree", "_block", "_size", "_at", "leaf").groupBy("_tree", "_block")
+    return leaves, _exchange(stored(nodes.applyInArrow(hash_block, schema), "blocks"), block_levels, fanout)
 
+
+def _proved(leaves: DataFrame, blocks: DataFrame, fanout: int) -> DataFrame:
+    """``leaves`` with the columns of their blocks and a ``proof`` that leads through the block and then on by its ``upper``."""
+    block_levels = levels_within(BLOCK_NODES, fanout)
     kept = [name for name in leaves.columns if name not in ("_tree", "_at", "_size", "_block")]
-    out = StructType([*leaves.select(*kept).schema.fields, *uppers.select("top", F.col("upper").alias("proof")).schema.fields])
+    above = [name for name in blocks.columns if name not in ("_tree", "_block", "upper")]
+    out = StructType([*leaves.select(*kept).schema.fields, *blocks.select(*above, F.col("upper").alias("proof")).schema.fields])
 
-    def complete(block: pa.Table, above: pa.Table) -> pa.Table:
-        block, upper = block.sort_by("_at"), above["upper"][0].as_py()
-        _, sides = climb(block["leaf"].to_pylist(), local_levels(block), fanout)
+    def complete(block: pa.Table, info: pa.Table) -> pa.Table:
+        block, upper = block.sort_by("_at"), info["upper"][0].as_py()
+        _, sides = _climb_block(block, block_levels, fanout)
         starts = np.cumsum([0, *map(len, sides)])
         path = [starts[level] + np.arange(len(block)) // fanout**level for level in range(len(sides))]
         path += [np.full(len(block), starts[-1] + i) for i in range(len(upper))]
@@ -150,23 +151,27 @@ def prove(rows: DataFrame, tree: Column, order: list[str], fanout: int = 2) -> D
         at = pa.array(np.stack(path, axis=1).ravel() if path else np.zeros(0, np.int64))
         steps = pa.StructArray.from_arrays([pa.array([pair[k] for pair in flat], pa.string()).take(at) for k in (0, 1)], names=["before", "after"])
         proof = pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * len(path), pa.int32()), steps)
-        return pa.table([*(block[name] for name in kept), pa.array([above["top"][0].as_py()] * len(block)), proof], names=out.names)
+        return pa.table([*(block[name] for name in kept), *(pa.array([info[name][0].as_py()] * len(block)) for name in above), proof], names=out.names)
 
-    return leaves.groupBy("_tree", "_block").cogroup(uppers.groupBy("_tree", "_block")).applyInArrow(complete, out)
+    return leaves.groupBy("_tree", "_block").cogroup(blocks.groupBy("_tree", "_block")).applyInArrow(complete, out)
 
 
 def build_manifest(rows: DataFrame, group: str, order: str, fanout: int = 2) -> DataFrame:
     """``rows`` (with ``leaf``, see ``row_hash``) and ``subroot``, ``root`` and ``proof``: one tree for each value of ``group``, and one over their tops.
 
-    Groups stand in the order of their values, null first. Every row gives one row;
-    repeated rows are leaves of their own. Columns of the new names are replaced.
-    A single row is its own tree: its hash is the root and its proof is empty.
+    ``proof`` has what stands beside a row's path on each level, lowest first. Groups
+    stand in the order of their values, null first, and so do rows in their group; rows
+    equal in ``order`` stand by their hash, so equal tables give equal roots. Every row
+    gives one row; repeated rows are leaves of their own. Columns of the new names are
+    replaced. A single row is its own tree: its hash is the root and its proof is empty.
     """
-    found = stored(prove(rows.drop("subroot", "root"), F.col(group), [order], fanout), "proofs")
-    tops = prove(found.select(F.col(group).alias("_group"), F.col("top").alias("leaf")).distinct(), F.lit(0), ["_group"], fanout)
-    tops = tops.select(F.struct("_group").alias("_key"), F.col("top").alias("root"), F.col("proof").alias("_rest"))
-    return (found.withColumn("_key", F.struct(F.col(group).alias("_group"))).join(tops, "_key").withColumn("proof", F.concat("proof", "_rest"))
-            .withColumnRenamed("top", "subroot").drop("_key", "_rest"))
+    leaves, blocks = _trees(rows.drop("subroot", "root", "proof"), F.col(group), [order], fanout)
+    tops = blocks.where("_block = 0").select("_tree", F.col("_tree.tree").alias("group"), F.col("top").alias("leaf"))
+    last = _proved(*_trees(tops.withColumnRenamed("_tree", "of"), F.lit(0), ["group"], fanout), fanout)
+    last = last.select(F.col("of").alias("_tree"), F.col("top").alias("root"), F.col("proof").alias("rest"))
+    # the last tree's part joins the proofs of the blocks, which are few, and not those of the rows
+    blocks = blocks.join(last, "_tree").select("_tree", "_block", F.col("top").alias("subroot"), "root", F.concat("upper", "rest").alias("upper"))
+    return _proved(leaves, blocks, fanout)
 
 
 def fold(leaf: Column | str, proof: Column | str = "proof") -> Column:
