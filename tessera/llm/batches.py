@@ -55,15 +55,18 @@ def release_memory() -> None:
 
 
 def append_columns(df: DataFrame, compute: Callable[[np.ndarray, np.ndarray], list[pa.Array]], schema: str,
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", keep_text: bool = True) -> DataFrame:
     """``df`` with the columns of ``schema``, which ``compute`` makes from the bytes and offsets of a run of texts.
 
-    A column of ``df`` that has the name of a new one is replaced.
+    A column of ``df`` that has the name of a new one is replaced. Without
+    ``keep_text`` the texts are not sent back from Python, nor are they in the result.
     """
     added = StructType.fromDDL(schema)
     kept = df.drop(*[name for name in added.names if name.lower() != text.lower()])
-    out = StructType(kept.schema.fields + added.fields)
-    at, names = [c.lower() for c in kept.columns].index(text.lower()), out.names
+    at = [c.lower() for c in kept.columns].index(text.lower())
+    stay = [i for i in range(len(kept.columns)) if keep_text or i != at]
+    out = StructType([kept.schema.fields[i] for i in stay] + added.fields)
+    names = out.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +74,8 @@ def append_columns(df: DataFrame, compute: Callable[[np.ndarray, np.ndarray], li
             for low, high in runs(offsets):
                 start, end = offsets[low], offsets[high]
                 new = compute(data[start:end], offsets[low : high + 1] - start)
-                yield pa.RecordBatch.from_arrays([*batch.slice(low, high - low).columns, *new], names=names)
+                rows = batch.slice(low, high - low)
+                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in stay), *new], names=names)
         release_memory()
 
     return kept.mapInArrow(run, out)

@@ -105,6 +105,23 @@ def encode(docs: DataFrame, vocabulary: str | Path) -> DataFrame:
     return append_columns(docs, compute, "token_ids binary, token_offsets binary")
 
 
+def encode_and_check(docs: DataFrame, vocabulary: str | Path) -> DataFrame:
+    """``docs`` without ``text``, but with its ``token_ids`` as of ``encode``, and ``exact``: whether they decode to the very bytes of the text.
+
+    Both happen in one pass, so a task holds one copy of the vocabulary.
+    """
+    ranks = Path(vocabulary).read_bytes()
+
+    def compute(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        ids, bounds = _cache(ranks).tokens(data, offsets)
+        flat, begin, length = _token_bytes(ranks)
+        decoded, upto = flat[ragged(begin[ids], length[ids])], np.concatenate([[0], np.cumsum(length[ids])])[bounds]
+        exact = [np.array_equal(decoded[a:b], data[c:d]) for a, b, c, d in zip(upto, upto[1:], offsets, offsets[1:])]
+        return [binary_array(ids.astype("<u4"), bounds), pa.array(exact, pa.bool_())]
+
+    return append_columns(docs, compute, "token_ids binary, exact boolean", keep_text=False)
+
+
 def decode(tokens: DataFrame, vocabulary: str | Path) -> DataFrame:
     """``tokens`` with ``decoded``: the bytes of each row's ``token_ids``; null and empty ids give no bytes."""
     ranks = Path(vocabulary).read_bytes()

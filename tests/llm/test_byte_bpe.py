@@ -50,6 +50,13 @@ def test_documents_round_trip(spark, public, sf0001):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == public.encode_ordinary(row.text)
 
 
+def test_encoding_with_a_check_gives_the_same_ids(spark):
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(odd_texts()[:300])], "doc_id long, text string, exact string")
+    found = byte_bpe.encode_and_check(docs, VOCABULARY)
+    assert found.columns == ["doc_id", "token_ids", "exact"] and found.where("not exact").count() == 0
+    assert {r.doc_id: r.token_ids for r in found.collect()} == {r.doc_id: r.token_ids for r in byte_bpe.encode(docs, VOCABULARY).collect()}
+
+
 def test_an_empty_table_gives_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.decode(byte_bpe.encode(docs, VOCABULARY), VOCABULARY).columns == ["doc_id", "text", "token_ids", "token_offsets", "decoded"]
