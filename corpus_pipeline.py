@@ -41,10 +41,8 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the documents that are left, and whether they decode to the very text."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    found = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return found.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), exact.alias("exact"))
+    found = byte_bpe.encode_and_check(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return found.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "exact")
 
 
 STAGES = [
