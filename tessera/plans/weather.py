@@ -14,7 +14,9 @@ Temperatures are Kelvin in the payload and Celsius in every table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -24,14 +26,19 @@ from tessera.functions.weather import (CURRENT_TABLE, FORECAST_TABLE, HISTORY_TA
                                        TEXT_LIMITS, celsius, first_condition, is_json_object, no_nan)
 from tessera.operators.latest import latest_per_key
 from tessera.session import new_run_dir, use_utc
-from tessera.sources.sinks import append_typed, read_latest, text_length_violations, upsert_latest
+from tessera.sources.sinks import append_typed, cast_to_schema, read_latest, text_length_violations, upsert_latest
 from tessera.sources.tables import read_table
 
 LOCATION = ["postal_code", "city", "province", "latitude", "longitude"]
 REASONS = ["no_response", "http_status", "no_body", "bad_json", "no_readings"]
 
 # Current replies are one reading; forecast and history replies wrap readings in ``list``.
-PAYLOAD = StructType(list(READING.fields) + [StructField("list", ArrayType(READING))])
+# The parser puts the text of a malformed body into the last field.
+CORRUPT = "_corrupt_record"
+PAYLOAD = StructType(list(READING.fields) + [StructField("list", ArrayType(READING)), StructField(CORRUPT, StringType())])
+# Enough to tell whether a reply has readings.
+SHAPE = StructType([READING["dt"], StructField("list", ArrayType(StructType([READING["dt"]]))), StructField(CORRUPT, StringType())])
+STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
 
 REJECTS_TABLE = StructType([
     StructField("response_id", LongType()), StructField("endpoint", StringType()),
@@ -40,105 +47,84 @@ REJECTS_TABLE = StructType([
     StructField("body", StringType()), StructField("error", StringType()),
 ])
 
+LOADED_REPLIES = "weather_loaded_replies"
 TABLES = {"current": CURRENT_TABLE, "forecast": FORECAST_TABLE, "history": HISTORY_TABLE}
 
 
 # ---------------------------------------------------------------- parsing and routing
 
-def unique_responses(responses: DataFrame) -> DataFrame:
-    """Rows repeating a response_id are identical copies: keep one."""
-    return responses.dropDuplicates(["response_id"])
-
-
-def parse(responses: DataFrame) -> DataFrame:
-    """Add ``payload`` (the parsed body) and ``reason`` (NULL for a good reply); parsed rows stay as they are."""
-    if {"payload", "reason"} <= set(responses.columns):
-        return responses
-    p = responses.withColumn("payload", F.from_json("body", PAYLOAD))
+def _reason() -> Column:
+    """Why a reply cannot be loaded; NULL for a good one. Only bodies that the parser flags are looked at again."""
+    malformed = F.col("payload").isNull() | F.col(f"payload.{CORRUPT}").isNotNull()
     readings_missing = (F.when(F.col("endpoint") == F.lit("current"), F.col("payload.dt").isNull())
                          .otherwise(F.col("payload.list").isNull()))
-    reason = (F.when(F.col("status").isNull(), F.lit("no_response"))
-               .when(F.col("status") != 200, F.lit("http_status"))
-               .when(F.col("body").isNull(), F.lit("no_body"))
-               .when(~is_json_object(F.col("body")), F.lit("bad_json"))
-               .when(readings_missing, F.lit("no_readings")))
-    return p.withColumn("reason", reason)
+    return (F.when(F.col("status").isNull(), F.lit("no_response"))
+             .when(F.col("status") != 200, F.lit("http_status"))
+             .when(F.col("body").isNull(), F.lit("no_body"))
+             .when(malformed & ~is_json_object(F.col("body")), F.lit("bad_json"))
+             .when(readings_missing, F.lit("no_readings")))
+
+
+def with_reason(responses: DataFrame) -> DataFrame:
+    """Add ``reason``, which is NULL for a good reply."""
+    return responses.withColumn("payload", F.from_json("body", SHAPE, STRICT)).withColumn("reason", _reason()).drop("payload")
 
 
 def rejects(responses: DataFrame, with_body: bool = False) -> DataFrame:
     """Responses that cannot be loaded, one per response_id, with the first reason that applies."""
     cols = ["response_id", "endpoint", "postal_code", "requested_at", "status", "reason", *(["body", "error"] if with_body else [])]
-    return unique_responses(parse(responses).where(F.col("reason").isNotNull()).select(*cols))
-
+    return with_reason(responses).select(*cols).where(F.col("reason").isNotNull()).distinct()
 
-def good(responses: DataFrame, endpoint: str | None) -> DataFrame:
-    """Parsed good replies (of one endpoint, if given), one row per response_id; raw bodies are never shuffled."""
-    r = responses if endpoint is None else responses.where(F.col("endpoint") == F.lit(endpoint))
-    return unique_responses(parse(r).where(F.col("reason").isNull()).drop("body", "error"))
 
+def flatten(responses: DataFrame) -> DataFrame:
+    """One flat row per reading of every good reply, from a single parse of each body.
 
-def readings(responses: DataFrame, endpoint: str) -> DataFrame:
-    """One row per reading of good replies: response columns plus ``reading`` and ``reading_at``.
-
-    A current reply is its own reading; a list reply yields one row per
-    element, and an empty list yields none.
+    ``position`` is the reading's place in its reply. A reply that cannot be
+    loaded gives one row with its ``reason`` and ``body``, a good one with an
+    empty list one row without a position. A reply that landed twice gives equal
+    rows: analyses that don't merge them by a key drop them with ``distinct``,
+    after taking the few columns they need, so no body or parsed reply is shuffled.
     """
-    g = good(responses, endpoint)
-    keep = ["response_id", "endpoint", "requested_at", "landed_at", *LOCATION]
-    if endpoint == "current":
-        r = g.select(*keep, F.col("payload").alias("reading"))
-    else:
-        r = g.select(*keep, F.explode("payload.list").alias("reading"))
-    return r.withColumn("reading_at", epoch_to_instant(F.col("reading.dt")))
-
-
-def _measures(with_3h: bool) -> list:
+    parsed = responses.withColumn("payload", F.from_json("body", PAYLOAD, STRICT)).withColumn("reason", _reason())
+    one = F.when(F.col("endpoint") == F.lit("current"), F.array(F.struct(*[F.col(f"payload.{f.name}") for f in READING.fields]))).otherwise(F.col("payload.list"))
+    kept = ["response_id", "endpoint", "requested_at", "landed_at", *LOCATION, "status", "reason"]
+    bad = F.col("reason").isNotNull()
+    rows = parsed.select(*kept, F.when(bad, F.col("body")).alias("body"), F.when(bad, F.col("error")).alias("error"), F.when(~bad, one).alias("readings"))
     r = F.col("reading")
-    cols = [
+    return rows.select(*kept, "body", "error", F.posexplode_outer("readings").alias("position", "reading")).select(
+        *kept, "body", "error", "position", epoch_to_instant(r["dt"]).alias("reading_at"),
         first_condition(r, "main").alias("weather"), first_condition(r, "description").alias("description"),
         celsius(r["main"]["temp"]).alias("temperature"), celsius(r["main"]["feels_like"]).alias("feels_like"),
-        celsius(r["main"]["temp_min"]).alias("temperature_min"),
-        celsius(r["main"]["temp_max"]).alias("temperature_max"),
+        celsius(r["main"]["temp_min"]).alias("temperature_min"), celsius(r["main"]["temp_max"]).alias("temperature_max"),
         r["main"]["humidity"].alias("humidity"), r["visibility"].alias("visibility"),
         no_nan(r["wind"]["speed"]).alias("wind_speed"), no_nan(r["wind"]["gust"]).alias("wind_gust"),
-        r["clouds"]["all"].alias("clouds"), no_nan(r["rain"]["1h"]).alias("rain_1h"),
-    ]
-    if with_3h:
-        cols += [no_nan(r["rain"]["3h"]).alias("rain_3h"), no_nan(r["snow"]["1h"]).alias("snow_1h"),
-                 no_nan(r["snow"]["3h"]).alias("snow_3h")]
-    else:
-        cols += [no_nan(r["snow"]["1h"]).alias("snow_1h")]
-    return cols
-
-
-def current_rows(responses: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Flat current-weather rows (date from the run clock, time from the observation)."""
-    return readings(responses, "current").select(
-        "response_id", local_date("requested_at", tz).alias("date"), local_time_text("reading_at", tz).alias("time"),
-        local_time_text("requested_at", tz).alias("time_queried"), "longitude", "latitude", "postal_code", "city",
-        "province", *_measures(True))
-
-
-def list_rows(responses: DataFrame, endpoint: str, tz: str = "UTC", horizon_hours: int | None = None) -> DataFrame:
-    """Flat forecast or history rows; forecasts keep readings before run clock + horizon."""
-    r = readings(responses, endpoint)
-    if horizon_hours is not None:
-        r = r.where(F.col("reading_at") < F.col("requested_at") + F.make_dt_interval(hours=F.lit(horizon_hours)))
-    return r.select(
-        "response_id", local_date("reading_at", tz).alias("date"), local_time_text("reading_at", tz).alias("time"),
-        local_date("requested_at", tz).alias("date_queried"),
-        local_time_text("requested_at", tz).alias("time_queried"),
-        "longitude", "latitude", "postal_code", "city", "province", *_measures(endpoint == "history"))
+        r["clouds"]["all"].alias("clouds"), no_nan(r["rain"]["1h"]).alias("rain_1h"), no_nan(r["rain"]["3h"]).alias("rain_3h"),
+        no_nan(r["snow"]["1h"]).alias("snow_1h"), no_nan(r["snow"]["3h"]).alias("snow_3h"))
+
+
+def readings(responses: DataFrame, endpoint: str) -> DataFrame:
+    """The flat readings of one endpoint's good replies; those of a reply that landed twice come twice."""
+    called = responses.where((F.col("endpoint") == F.lit(endpoint)) & (F.col("status") == 200) & F.col("body").isNotNull())
+    return flatten(called).where(F.col("position").isNotNull())
+
+
+def table_rows(flat: DataFrame, endpoint: str, tz: str = "UTC", horizon_hours: int = 25) -> DataFrame:
+    """The rows of one endpoint's typed table from flat readings, copies included, with their ``position``.
+
+    A current row has the date of the run clock and the time of the observation;
+    forecasts keep readings before the run clock plus the horizon.
+    """
+    rows = flat.where((F.col("endpoint") == F.lit(endpoint)) & F.col("position").isNotNull())
+    if endpoint == "forecast":
+        rows = rows.where(F.col("reading_at") < F.col("requested_at") + F.make_dt_interval(hours=F.lit(horizon_hours)))
+    times = {"date": local_date("requested_at" if endpoint == "current" else "reading_at", tz), "time": local_time_text("reading_at", tz),
+             "date_queried": local_date("requested_at", tz), "time_queried": local_time_text("requested_at", tz)}
+    return rows.select(*[times.get(name, F.col(name)).alias(name) for name in TABLES[endpoint].fieldNames()], "position")
 
 
 def endpoint_rows(responses: DataFrame, endpoint: str, tz: str = "UTC", horizon_hours: int = 25) -> DataFrame:
-    if endpoint == "current":
-        rows = current_rows(responses, tz)
-    elif endpoint == "forecast":
-        rows = list_rows(responses, "forecast", tz, horizon_hours)
-    else:
-        rows = list_rows(responses, "history", tz)
-    return rows.select(*TABLES[endpoint].fieldNames())
+    """The typed rows of one endpoint's replies, each reply once."""
+    return table_rows(readings(responses, endpoint), endpoint, tz, horizon_hours).distinct().drop("position")
 
 
 def split_by_length(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,18 +150,32 @@ def load_endpoint(responses: DataFrame, endpoint: str, out_dir: str, tz: str = "
     """Append one endpoint's rows to its typed table, routing rejects and over-long rows aside.
 
     The flat rows are checkpointed once, so each body is parsed a single
-    time for the table and the over-long rows. Returns the rows appended.
+    time for all three tables. Returns the rows appended.
     """
-    rows = endpoint_rows(responses, endpoint, tz, horizon_hours).checkpoint(eager=True)
-    fit, too_long = split_by_length(rows)
+    flat = flatten(responses.where(F.col("endpoint") == F.lit(endpoint))).distinct().checkpoint(eager=True)
+    fit, too_long = split_by_length(table_rows(flat, endpoint, tz, horizon_hours).drop("position"))
     schema = TABLES[endpoint]
     append_typed(too_long, f"{out_dir}/weather_{endpoint}_overlong", schema)
-    append_typed(rejects(responses.where(F.col("endpoint") == F.lit(endpoint)), with_body=True),
-                 f"{out_dir}/weather_rejects", REJECTS_TABLE)
+    append_typed(flat.where(F.col("reason").isNotNull()), f"{out_dir}/weather_rejects", REJECTS_TABLE)
     append_typed(fit, f"{out_dir}/weather_{endpoint}", schema)
     return fit
 
 
+def load_all(flat: DataFrame, write: Callable[[DataFrame, str], None], tz: str = "UTC", horizon_hours: int = 25) -> None:
+    """Load flat readings of all endpoints; ``write`` appends rows to the table of a name.
+
+    The last table written, ``weather_loaded_replies``, has one row per reply with
+    its ``reason`` if it was rejected: a reply is loaded once it stands there.
+    """
+    for endpoint, schema in TABLES.items():
+        fit, too_long = split_by_length(table_rows(flat, endpoint, tz, horizon_hours))
+        write(cast_to_schema(fit, schema), f"weather_{endpoint}")
+        write(cast_to_schema(too_long, schema), f"weather_{endpoint}_overlong")
+    write(cast_to_schema(flat.where(F.col("reason").isNotNull()), REJECTS_TABLE), "weather_rejects")
+    one_each = flat.where(F.coalesce(F.col("position"), F.lit(0)) == 0)
+    write(one_each.select("response_id", "endpoint", "reason", utc_date("requested_at").alias("requested_on")), LOADED_REPLIES)
+
+
 # ---------------------------------------------------------------- merged hourly history
 
 MERGED_COLUMNS = ["postal_code", "reading_at", "temperature", "humidity", "weather", "rain_1h", "snow_1h",
@@ -184,12 +184,8 @@ MERGED_COLUMNS = ["postal_code", "reading_at", "temperature", "humidity", "weath
 
 def history_candidates(responses: DataFrame) -> DataFrame:
     """Every history reading with the poll that holds it (province carried along)."""
-    r = readings(responses, "history")
-    return r.select("postal_code", "reading_at", celsius(F.col("reading.main.temp")).alias("temperature"),
-                    F.col("reading.main.humidity").alias("humidity"),
-                    first_condition(F.col("reading"), "main").alias("weather"),
-                    no_nan(F.col("reading.rain.1h")).alias("rain_1h"), no_nan(F.col("reading.snow.1h")).alias("snow_1h"),
-                    "response_id", "requested_at", "province")
+    return readings(responses, "history").select("postal_code", "reading_at", "temperature", "humidity", "weather", "rain_1h", "snow_1h",
+                                                 "response_id", "requested_at", "province")
 
 
 def merge_history(candidates: DataFrame) -> DataFrame:
@@ -213,13 +209,8 @@ def upsert_history(spark: SparkSession, responses: DataFrame, table_path: str) -
 def latest_current(responses: DataFrame) -> DataFrame:
     """Most recent observation per postal code (over-long text is kept here)."""
     r = readings(responses, "current").select(
-        "postal_code", F.col("reading_at").alias("observed_at"), celsius(F.col("reading.main.temp")).alias("temperature"),
-        first_condition(F.col("reading"), "main").alias("weather"),
-        first_condition(F.col("reading"), "description").alias("description"),
-        F.col("reading.main.humidity").alias("humidity"), "response_id", "requested_at")
-    latest = latest_per_key(r, ["postal_code"], ["observed_at", "requested_at", "response_id"])
-    return latest.select("postal_code", "observed_at", "temperature", "weather", "description", "humidity",
-                         "response_id")
+        "postal_code", F.col("reading_at").alias("observed_at"), "temperature", "weather", "description", "humidity", "response_id", "requested_at")
+    return latest_per_key(r, ["postal_code"], ["observed_at", "requested_at", "response_id"]).drop("requested_at")
 
 
 def daily_summary(merged: DataFrame) -> DataFrame:
@@ -241,16 +232,13 @@ def condition_frequency(merged: DataFrame) -> DataFrame:
 
 
 def forecast_readings(responses: DataFrame) -> DataFrame:
-    """Every reading of good forecast replies, without a horizon cut."""
-    return readings(responses, "forecast").select(
-        "postal_code", "reading_at", "requested_at", "response_id",
-        celsius(F.col("reading.main.temp")).alias("temperature"),
-        first_condition(F.col("reading"), "main").alias("weather"))
+    """Every reading of good forecast replies, without a horizon cut; those of a reply that landed twice come twice."""
+    return readings(responses, "forecast").select("postal_code", "reading_at", "requested_at", "response_id", "position", "temperature", "weather")
 
 
 def forecast_accuracy(responses: DataFrame, merged: DataFrame) -> DataFrame:
     """Forecast minus observed temperature by whole hours of lead time."""
-    f = forecast_readings(responses).where(F.col("temperature").isNotNull())
+    f = forecast_readings(responses).where(F.col("temperature").isNotNull()).drop("weather").distinct()
     o = merged.select("postal_code", "reading_at", F.col("temperature").alias("observed")).where(
         F.col("observed").isNotNull())
     pairs = f.join(o, ["postal_code", "reading_at"], "inner")
@@ -330,7 +318,7 @@ def precipitation_episodes(merged: DataFrame) -> DataFrame:
 
 def api_health(responses: DataFrame) -> DataFrame:
     """Daily calls, successes, failures by reason and late landings per endpoint."""
-    p = parse(unique_responses(responses))
+    p = with_reason(responses).select("response_id", "endpoint", "requested_at", "landed_at", "reason").distinct()
     late = F.col("landed_at") > F.col("requested_at") + F.expr("INTERVAL 1 HOUR")
     aggs = [F.count(F.lit(1)).alias("calls"), F.count_if(F.col("reason").isNull()).alias("ok")]
     aggs += [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REASONS]
@@ -341,9 +329,11 @@ def api_health(responses: DataFrame) -> DataFrame:
 
 def distinct_locations_approx(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Good responses and a HyperLogLog++ estimate of distinct postal codes per day and endpoint."""
-    g = good(responses, None)
-    return g.groupBy(utc_date("requested_at").alias("request_date"), "endpoint").agg(
-        F.count(F.lit(1)).alias("responses"), F.approx_count_distinct("postal_code", rsd).alias("locations"))
+    r = with_reason(responses).select("response_id", "requested_at", "endpoint", "postal_code", "reason").distinct()
+    loaded = F.col("reason").isNull()  # as a condition of the aggregates: a filter on it would parse each body again
+    found = r.groupBy(utc_date("requested_at").alias("request_date"), "endpoint").agg(
+        F.count_if(loaded).alias("responses"), F.approx_count_distinct(F.when(loaded, F.col("postal_code")), rsd).alias("locations"))
+    return found.where("responses > 0")
 
 
 def temperature_quantiles_approx(merged: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -491,7 +481,7 @@ def observation_lag(responses: DataFrame) -> DataFrame:
     The lag is ``requested_at`` minus the observation instant, in seconds;
     a reply is stale when its observation is more than one hour old.
     """
-    r = readings(responses, "current")
+    r = readings(responses, "current").select("response_id", "requested_at", "reading_at").distinct()
     lag = (F.unix_seconds("requested_at") - F.unix_seconds("reading_at")).cast("long")
     return r.groupBy(utc_date("requested_at").alias("request_date")).agg(
         F.count(F.lit(1)).alias("responses"), F.avg(lag.cast("double")).alias("mean_lag_seconds"),

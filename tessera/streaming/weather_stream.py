@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.weather import celsius
+from tessera.functions.calendar import utc_date
 from tessera.plans import weather
 from tessera.session import new_run_dir, use_utc
 from tessera.streaming.common import (EPOCH, committed, epoch_sink, file_stream, latest_updates, run_available,
@@ -25,9 +25,7 @@ def _schema(spark: SparkSession, data_dir: str):
 
 def current_observations(responses: DataFrame) -> DataFrame:
     """Good current replies as (response_id, postal_code, observed_at, temperature); stream or batch."""
-    r = weather.parse(responses.where(F.col("endpoint") == F.lit("current"))).where(F.col("reason").isNull())
-    return r.select("response_id", "postal_code", F.timestamp_seconds(F.col("payload.dt")).alias("observed_at"),
-                    celsius(F.col("payload.main.temp")).alias("temperature"))
+    return weather.readings(responses, "current").select("response_id", "postal_code", F.col("reading_at").alias("observed_at"), "temperature")
 
 
 def hourly_windows(observations: DataFrame, streaming: bool) -> DataFrame:
@@ -79,32 +77,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def ingest_batch(batch: DataFrame, epoch_id: int, out_dir: str, tz: str = "UTC", horizon_hours: int = 25) -> None:
-    """Load one micro-batch: skip response_ids already processed, then append rows, rejects and ids.
+    """Load one micro-batch: append rows, rejects and ids of the replies that no earlier batch had.
 
-    Ids processed by earlier epochs are removed with an anti join; a
-    replay of this epoch rewrites only this epoch's partitions, so nothing
-    is counted twice after a failure or restart.
+    Ids are kept with the day of their request, which a copy shares, so of all ids
+    a batch reads only those of its own days: files of other days are skipped by
+    their statistics. A replay of this epoch rewrites only
+    this epoch's partitions, so nothing is counted twice after a failure or restart.
     """
     spark = batch.sparkSession
-    ids_path = f"{out_dir}/processed_ids"
-    new = weather.unique_responses(batch)
-    if _exists(spark, ids_path):
-        # Only the stored ids that occur in this batch matter: a semi join against the
-        # batch's ids (small, bounded by the trigger) keeps the id table from being shuffled.
-        batch_ids = new.select("response_id")
-        seen = (spark.read.parquet(ids_path).where(F.col(EPOCH) < F.lit(epoch_id)).select("response_id")
-                     .join(batch_ids, "response_id", "left_semi"))
-        new = new.join(seen, "response_id", "left_anti")
-    # Cut the lineage once; every write below reads the materialised batch.
-    new = weather.parse(new).checkpoint(eager=True)
-    for endpoint in ENDPOINTS:
-        rows = weather.endpoint_rows(new, endpoint, tz, horizon_hours)
-        fit, too_long = weather.split_by_length(rows)
-        write_epoch(fit, f"{out_dir}/weather_{endpoint}", epoch_id)
-        write_epoch(too_long, f"{out_dir}/weather_{endpoint}_overlong", epoch_id)
-    write_epoch(new.where(F.col("reason").isNotNull()).select(*weather.REJECTS_TABLE.fieldNames()),
-                f"{out_dir}/weather_rejects", epoch_id)
-    write_epoch(new.select("response_id", "endpoint", "reason"), ids_path, epoch_id)
+    loaded = f"{out_dir}/{weather.LOADED_REPLIES}"
+    flat = weather.flatten(batch)
+    if _exists(spark, loaded):
+        first, last = batch.select(utc_date("requested_at").alias("day")).agg(F.min("day"), F.max("day")).first()
+        seen = spark.read.parquet(loaded).where((F.col(EPOCH) < F.lit(epoch_id)) & F.col("requested_on").between(first, last))
+        flat = flat.join(seen.select("response_id"), "response_id", "left_anti")
+    # Cut the lineage once: each body is parsed a single time, and every write reads the flat rows.
+    flat = flat.distinct().checkpoint(eager=True)
+
+    weather.load_all(flat, lambda rows, table: write_epoch(rows, f"{out_dir}/{table}", epoch_id), tz, horizon_hours)
 
 
 def start_ingest(spark: SparkSession, source: str, out_dir: str, schema, max_files_per_trigger: int | None = None):
@@ -115,7 +105,7 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, schema, max_fil
 
 def ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per endpoint: good responses loaded, rows appended and responses rejected so far."""
-    ids = committed(spark, f"{out_dir}/processed_ids").groupBy("endpoint").agg(
+    ids = committed(spark, f"{out_dir}/{weather.LOADED_REPLIES}").groupBy("endpoint").agg(
         F.count_if(F.col("reason").isNull()).alias("responses_loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("responses_rejected"))
     rows = None

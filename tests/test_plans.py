@@ -49,3 +49,13 @@ def test_profile_reads_only_its_columns(spark, sf001):
 def test_calendar_is_broadcast_in_the_ledger(spark, sf001):
     text = plan_text(customer360.build_ledger(spark, sf001))
     assert "BroadcastExchange" in text and "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job", [getattr(weather, name) for name in sorted(dir(weather)) if name.startswith("run_") and name not in WRITING_JOBS])
+def test_weather_replies_are_parsed_once_and_never_shuffled(spark, sf001, job):
+    df = job(spark, sf001)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= plan.count("Relation [")
+    for block in plan_text(df).split("\n\n"):
+        if ") Exchange" in block:
+            assert "body#" not in block and "payload#" not in block
