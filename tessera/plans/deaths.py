@@ -23,9 +23,10 @@ from tessera.sources.tables import read_table
 RECORD_COLUMNS = ["record_id", "year", "month_label", "month_name", "location", "total"]
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
+def parsed_pages(pages: DataFrame, *more: str) -> DataFrame:
+    """Pages with their parsed body, and ``more`` of their own columns."""
     parsed = F.from_json("body", PAGE)
-    return pages.select("page_id", "fetched_at", "status", "body", parsed.alias("page"))
+    return pages.select("page_id", "fetched_at", "status", "body", *more, parsed.alias("page"))
 
 
 def page_reason() -> F.Column:

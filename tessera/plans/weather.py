@@ -15,6 +15,7 @@ Temperatures are Kelvin in the payload and Celsius in every table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -167,11 +168,12 @@ def load_all(flat: DataFrame, write: Callable[[DataFrame, str], None], tz: str =
     The last table written, ``weather_loaded_replies``, has one row per reply with
     its ``reason`` if it was rejected: a reply is loaded once it stands there.
     """
+    tables = {"weather_rejects": cast_to_schema(flat.where(F.col("reason").isNotNull()), REJECTS_TABLE)}
     for endpoint, schema in TABLES.items():
         fit, too_long = split_by_length(table_rows(flat, endpoint, tz, horizon_hours))
-        write(cast_to_schema(fit, schema), f"weather_{endpoint}")
-        write(cast_to_schema(too_long, schema), f"weather_{endpoint}_overlong")
-    write(cast_to_schema(flat.where(F.col("reason").isNotNull()), REJECTS_TABLE), "weather_rejects")
+        tables |= {f"weather_{endpoint}": cast_to_schema(fit, schema), f"weather_{endpoint}_overlong": cast_to_schema(too_long, schema)}
+    with ThreadPoolExecutor(len(tables)) as pool:  # small jobs side by side; an error of any is raised here
+        list(pool.map(write, tables.values(), tables))
     one_each = flat.where(F.coalesce(F.col("position"), F.lit(0)) == 0)
     write(one_each.select("response_id", "endpoint", "reason", utc_date("requested_at").alias("requested_on")), LOADED_REPLIES)
 

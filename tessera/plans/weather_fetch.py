@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.http import Transport, fetch, settle
+from tessera.sources.http import Caller, Transport, fetch, settle
 
 ENDPOINTS = ("current", "forecast", "history")
 RESPONSE_COLUMNS = ["response_id", "postal_code", "city", "province", "latitude", "longitude", "endpoint",
@@ -35,6 +35,11 @@ def requests_for(locations: DataFrame, url_templates: dict[str, str]) -> DataFra
     return rows.withColumn("url", url)
 
 
+def api_caller(transport: Transport, partitions: int = 8, headers: dict | None = None) -> Caller:
+    """Performs requests with a ``url`` over the web, at most ``partitions`` at a time."""
+    return lambda requests: fetch(requests, transport, headers=headers, partitions=partitions)
+
+
 def fetch_responses(locations: DataFrame, transport: Transport, url_templates: dict[str, str],
                     run_ts: dt.datetime, partitions: int = 8) -> DataFrame:
     """Raw replies for every location and endpoint, stamped with one run clock.

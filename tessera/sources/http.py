@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 Transport = Callable[[str, dict], tuple]
+#: Performs requests given as rows: returns them with the columns of ``FETCH_FIELDS``, and leaves out those that nobody answers.
+Caller = Callable[[DataFrame], DataFrame]
 
 FETCH_FIELDS = [StructField("status", IntegerType()), StructField("body", StringType()),
                 StructField("error", StringType()), StructField("fetched_at", TimestampType())]

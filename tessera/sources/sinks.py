@@ -40,12 +40,21 @@ def write_version(df: DataFrame, table_path: str, partition_by: list[str] | None
     return version
 
 
+def part_names(spark: SparkSession, table_path: str, column: str, finished: bool = True, below: str = "") -> list[str]:
+    """The values of a table's ``<column>=<value>`` folders, with or without rows; of finished writes only, unless told otherwise.
+
+    ``below`` is the pattern of a folder inside that holds the write's mark, if there is one.
+    """
+    jvm = spark.sparkContext._jvm
+    tail = "/".join(part for part in (below, "_SUCCESS" if finished else "") if part)
+    pattern = jvm.org.apache.hadoop.fs.Path("/".join(part for part in (f"{table_path}/{column}=*", tail) if part))
+    found = [str(f.getPath().toString()) for f in pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []]
+    return sorted({path.rpartition(f"/{column}=")[2].partition("/")[0] for path in found})
+
+
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
     """The newest version whose write was finished, with or without rows; None if there is none yet."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{VERSION_COLUMN}=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return max((f.getPath().getParent().getName().partition("=")[2] for f in found), default=None)
+    return max(part_names(spark, table_path, VERSION_COLUMN), default=None)
 
 
 def read_latest(spark: SparkSession, table_path: str, version: str | None = None) -> DataFrame | None:
