@@ -26,6 +26,7 @@ from tessera.functions.calendar import epoch_to_instant, local_date, local_time_
 from tessera.functions.weather import (CURRENT_TABLE, FORECAST_TABLE, HISTORY_TABLE, READING, TEMPERATURE,
                                        TEXT_LIMITS, celsius, first_condition, is_json_object, no_nan)
 from tessera.operators.latest import latest_per_key
+from tessera.operators.nearest import nearest_on_sphere
 from tessera.session import new_run_dir, use_utc
 from tessera.sources.sinks import append_typed, cast_to_schema, read_latest, text_length_violations, upsert_latest
 from tessera.sources.tables import read_table
@@ -266,6 +267,28 @@ def postal_provinces(responses: DataFrame) -> DataFrame:
                           ["postal_code"], ["requested_at", "response_id"]).select("postal_code", "province")
 
 
+def postal_places(responses: DataFrame) -> DataFrame:
+    """Each postal code's coordinates from its latest response (then greatest response_id)."""
+    found = responses.select("postal_code", "latitude", "longitude", "requested_at", "response_id")
+    return latest_per_key(found, ["postal_code"], ["requested_at", "response_id"]).select("postal_code", "latitude", "longitude")
+
+
+def nearest_observation(locations: DataFrame, daily: DataFrame, places: DataFrame) -> DataFrame:
+    """Weather for every location and day, polled or not: that of the nearest postal code with readings on the day.
+
+    One row per distinct location and day with any reading. Of equally near codes
+    the location's own wins, then the smallest.
+    """
+    sources = daily.join(places, "postal_code").drop("readings").checkpoint(eager=True)
+    days = [F.lit(r.reading_date) for r in sources.select("reading_date").distinct().collect()]  # as many as the calendar has
+    points = locations.select("postal_code", "latitude", "longitude").distinct()
+    points = points.withColumn("reading_date", F.explode(F.array(*days) if days else F.array().cast("array<date>")))
+    ties = [F.col("source.postal_code") != F.col("postal_code"), F.col("source.postal_code")]
+    measures = [F.col(f"source.{name}") for name in ("min_temperature", "max_temperature", "mean_temperature", "rain_total", "snow_total")]
+    return nearest_on_sphere(points, sources, ["reading_date"], ties).select(
+        "postal_code", "latitude", "longitude", "reading_date", F.col("source.postal_code").alias("source_postal_code"), "distance_km", *measures)
+
+
 def province_daily_extremes(daily: DataFrame, provinces: DataFrame) -> DataFrame:
     """Per province and day, the warmest and the coldest postal codes, ties kept.
 
@@ -490,5 +513,10 @@ def observation_lag(responses: DataFrame) -> DataFrame:
         F.max(lag).alias("max_lag_seconds"), F.count_if(lag > 3600).alias("stale"))
 
 
+def run_nearest_observation(spark, data_dir):
+    r = responses_table(spark, data_dir)
+    return nearest_observation(read_table(spark, data_dir, "postal_locations"), daily_summary(merged_history(r)), postal_places(r))
+
+
 def run_observation_lag(spark, data_dir):
     return observation_lag(responses_table(spark, data_dir))

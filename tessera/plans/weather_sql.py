@@ -219,3 +219,20 @@ SELECT CAST(requested_at AS DATE) AS request_date, COUNT(*) AS responses,
        COUNT(*) FILTER (WHERE floor(epoch(requested_at)) - epoch(reading_at) > 3600) AS stale
 FROM flat WHERE endpoint = 'current' GROUP BY 1
 """
+
+# Compares every location with every source of a day.
+NEAREST_OBSERVATION = _READINGS + ", daily AS (" + _DAILY + """),
+places AS (SELECT postal_code, arg_max(struct_pack(latitude, longitude), struct_pack(requested_at, response_id)) AS at
+           FROM weather_responses GROUP BY postal_code),
+locations AS (SELECT DISTINCT postal_code, latitude, longitude FROM postal_locations),
+met AS (
+  SELECT l.postal_code, l.latitude, l.longitude, d.reading_date, d.postal_code AS source_postal_code,
+    2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((radians(l.latitude::DOUBLE) - radians(p.at.latitude::DOUBLE)) / 2), 2)
+      + cos(radians(l.latitude::DOUBLE)) * cos(radians(p.at.latitude::DOUBLE))
+      * pow(sin((radians(l.longitude::DOUBLE) - radians(p.at.longitude::DOUBLE)) / 2), 2)))) AS distance_km,
+    d.min_temperature, d.max_temperature, d.mean_temperature, d.rain_total, d.snow_total
+  FROM locations l CROSS JOIN daily d JOIN places p ON p.postal_code = d.postal_code)
+SELECT * FROM met
+QUALIFY row_number() OVER (PARTITION BY postal_code, latitude, longitude, reading_date
+                           ORDER BY distance_km, source_postal_code <> postal_code, source_postal_code) = 1
+"""

@@ -27,6 +27,7 @@ CASES = [
     (weather_stream.run_stream_ingest, sql.STREAM_INGEST),
     (locations.run_validate, sql.POSTAL_LOCATIONS_VALIDATE),
     (weather.run_observation_lag, sql.OBSERVATION_LAG),
+    (weather.run_nearest_observation, sql.NEAREST_OBSERVATION),
 ]
 
 
