@@ -190,9 +190,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rows = stored(prefixes.join(known, "class").select("class", "first", "size", F.col("keys").alias("key"), F.col("positions").alias("position")), "prefixes")
 
     def may_match(pairs: DataFrame) -> DataFrame:
-        rest = F.least(F.col("size") - F.col("position"), F.col("size2") - F.col("position2"))  # the shared one and all after it
-        fits = _enough(F.col("size"), F.col("size2"), F.least("size", "size2")) & _enough(F.col("size"), F.col("size2"), rest + F.least("position", "position2"))
-        return pairs.where(fits).select(F.col("class").alias("later"), F.col("class2").alias("earlier"))
+        # At its first shared shingle, a similar pair has all it shares still before it: that one and those after it.
+        # Pairs that meet only where less is left are not similar, and similar ones need to pass just there.
+        rest = F.least(F.col("size") - F.col("position"), F.col("size2") - F.col("position2"))
+        return pairs.where(_enough(F.col("size"), F.col("size2"), rest)).select(F.col("class").alias("later"), F.col("class2").alias("earlier"))
 
     earliest = rows.groupBy("key").agg(F.min(F.struct("first", "class", "size", "position")).alias("e")).select(
         "key", F.col("e.class").alias("class2"), F.col("e.size").alias("size2"), F.col("e.position").alias("position2"))
