@@ -105,12 +105,18 @@ def _shared(docs: DataFrame, ranks: np.ndarray) -> KeyFilter:
     return KeyFilter(shared_keys(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"), keys))
 
 
-def _line_rows(docs: DataFrame, ranks: np.ndarray, schema: str, describe: Callable[[Lines, np.ndarray, pa.RecordBatch, np.ndarray], list[pa.Array]]) -> DataFrame:
-    """Rows that ``describe`` makes of a run's lines, given where its texts start, their rows, and which lines are the first of a class."""
+def _line_rows(docs: DataFrame, ranks: np.ndarray, schema: str, describe: Callable[[Lines, np.ndarray, pa.RecordBatch, np.ndarray], list[pa.Array]],
+               texts: KeyFilter | None = None) -> DataFrame:
+    """Rows that ``describe`` makes of a run's lines, given where its texts start, their rows, and which lines are the first of a class.
+
+    The third column of ``docs`` is the key of the text; with ``texts``, others than those are passed over.
+    """
     names = [part.split()[0] for part in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if texts:
+                batch = batch.filter(pa.array(texts.passes(batch.column(2).to_numpy(False).view(np.uint64))))
             data, offsets = text_bytes(batch.column(1))
             for low, high in runs(offsets):
                 bounds = offsets[low : high + 1] - offsets[low]
@@ -121,7 +127,7 @@ def _line_rows(docs: DataFrame, ranks: np.ndarray, schema: str, describe: Callab
                     yield pa.RecordBatch.from_arrays(describe(found, bounds, batch.slice(low, high - low), first), names=names)
         release_memory()
 
-    return docs.mapInArrow(cut, schema)
+    return docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(cut, schema)
 
 
 def _lists(count: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -143,17 +149,17 @@ def _candidates(docs: DataFrame, ranks: np.ndarray, shared: KeyFilter) -> DataFr
                 _lists(hits[keep], found.keys[hit].view(np.int64)), _lists(hits[keep], found.position[hit].astype(np.int32))]
 
     schema = "doc_id long, text_key long, line int, class long, size int, keys array<long>, positions array<int>"
-    return _line_rows(docs.withColumn("text_key", F.xxhash64("text")), ranks, schema, describe)
+    return _line_rows(docs, ranks, schema, describe)
 
 
-def _shingle_sets(docs: DataFrame, ranks: np.ndarray, wanted: KeyFilter) -> DataFrame:
-    """``class`` and ``shingles`` of the wanted classes, and of a few others."""
+def _shingle_sets(docs: DataFrame, ranks: np.ndarray, wanted: KeyFilter, texts: KeyFilter) -> DataFrame:
+    """``class`` and ``shingles`` of the wanted classes, all of which occur in ``texts``, and of a few others."""
 
     def describe(found: Lines, bounds: np.ndarray, rows: pa.RecordBatch, first: np.ndarray) -> list[pa.Array]:
         keep = first & wanted.passes(found.classes)
         return [pa.array(found.classes[keep].view(np.int64)), _lists(found.size[keep], found.keys[np.repeat(keep, found.size)].view(np.int64))]
 
-    return _line_rows(docs, ranks, "class long, shingles array<long>", describe).groupBy("class").agg(F.first("shingles").alias("shingles"))
+    return _line_rows(docs, ranks, "class long, shingles array<long>", describe, texts).groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
 def _enough(a: Column, b: Column, shared: Column) -> Column:
@@ -161,13 +167,15 @@ def _enough(a: Column, b: Column, shared: Column) -> Column:
     return shared * (SIMILAR[0] + SIMILAR[1]) >= (a + b) * SIMILAR[0]
 
 
-def _matched(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+def _matched(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray, known: DataFrame) -> DataFrame:
     """The classes ``later`` of pairs whose shingles really are similar to those of ``earlier``.
 
-    Sets of shingles are as large as the texts, so only those of these pairs are taken from the texts.
+    Sets of shingles are as large as the texts, so only those of these pairs are
+    taken from the texts, and only from those in which a class occurs ``first``.
     """
     pairs = stored(pairs.select("later", "earlier").distinct(), "pairs")
-    sets = _shingle_sets(docs, ranks, KeyFilter(pairs.select(F.explode(F.array("later", "earlier")).alias("key"))))
+    wanted = stored(pairs.select(F.explode(F.array("later", "earlier")).alias("class")).distinct().join(known.select("class", "first.text_key"), "class"), "wanted")
+    sets = _shingle_sets(docs, ranks, KeyFilter(wanted, "class"), KeyFilter(wanted, "text_key"))
     both = pairs.join(sets.toDF("later", "x"), "later").join(sets.toDF("earlier", "y"), "earlier")
     similar = _enough(F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y")))
     return stored(both.where(similar).select(F.col("later").alias("class")).distinct(), "similar")
@@ -197,10 +205,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     earliest = rows.groupBy("key").agg(F.min(F.struct("first", "class", "size", "position")).alias("e")).select(
         "key", F.col("e.class").alias("class2"), F.col("e.size").alias("size2"), F.col("e.position").alias("position2"))
-    settled = _matched(may_match(rows.join(earliest, "key").where("class != class2")), docs, ranks)
+    settled = _matched(may_match(rows.join(earliest, "key").where("class != class2")), docs, ranks, known)
     open_rows = rows.join(settled, "class", "left_anti")
     others = rows.toDF("class2", "first2", "size2", "key", "position2")
-    rest = _matched(may_match(open_rows.join(others, "key").where("first2 < first")), docs, ranks)
+    rest = _matched(may_match(open_rows.join(others, "key").where("first2 < first")), docs, ranks, known)
     near = settled.unionByName(rest).distinct().withColumn("near", F.lit(True))
     gone = known.select("class", "first", "n").join(near, "class", "left").where("n > 1 or near")
     again = gone.select("class", "first", F.coalesce("near", F.lit(False)).alias("near"))
