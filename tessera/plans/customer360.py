@@ -6,12 +6,9 @@ an order after a long gap). Dimensions: ``customer_dimension`` (versioned by
 ``valid_from``/``valid_to``), ``date_dimension`` (a fixed calendar with
 ``year_week`` labels that sort as text) and ``product_dimension``.
 
-Orders always count once, in their latest load. The calendar and the
-product list are dimensions: each is broadcast after a row count shows it is
-under a fixed bound, and joined by shuffle past it. Everything that grows
-with the business (customers, orders, conversions) is joined by shuffle, and
-adaptive execution may still broadcast a side it measures as small at run
-time.
+Orders always count once, in their latest load. No join carries a hint:
+Spark broadcasts a side, such as the calendar or the product list, only if it
+measures it as small, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -60,7 +57,7 @@ def latest_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def calendar_weeks(dates: DataFrame) -> DataFrame:
-    """``sk_date -> year_week`` for joins, broadcast when the calendar is under the size bound."""
+    """``sk_date -> year_week`` for joins."""
     return dates.select("sk_date", "year_week")
 
 
@@ -92,7 +89,7 @@ def weekly_customer_orders(orders_latest: DataFrame, dates: DataFrame) -> DataFr
     """Order totals per (customer key, week) for pairs that have orders.
 
     Orders without a week (NULL or unknown date key) are dropped by the
-    inner join with the broadcast calendar.
+    inner join with the calendar.
     """
     cal = calendar_weeks(dates)
     dated = orders_latest.join(cal, orders_latest["fk_order_date"] == cal["sk_date"], "inner")
@@ -138,7 +135,7 @@ def conversions_enriched(conversions: DataFrame, customers: DataFrame, orders: D
 
 
 def numbered_weeks(dates: DataFrame) -> DataFrame:
-    """Distinct calendar weeks numbered 0..W-1 in label order, broadcast for joins when small.
+    """Distinct calendar weeks numbered 0..W-1 in label order.
 
     A calendar has about 52 weeks a year, so the global numbering window
     sees a few thousand rows at most.
