@@ -23,9 +23,6 @@ from tessera.sources.sinks import publish_view, read_latest, upsert_latest, writ
 from tessera.sources.tables import Tables
 
 MONEY = "decimal(38,2)"
-# One customer's weekly total fits 18 digits; at that precision Spark keeps decimals in a
-# 64-bit long, so the running sums below avoid arbitrary-precision arithmetic.
-WEEK_MONEY = "decimal(18,2)"
 END_WEEK = "2024-W01"
 
 ORDER_COLUMNS = ["order_number", "fk_customer", "fk_product", "fk_order_date", "order_date", "unit_price",
@@ -177,10 +174,8 @@ def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, date
     conversion's week, or ``end_week``. Rather than building every
     customer-by-week pair and filtering it, weeks are numbered in label
     order and each conversion expands to exactly the week numbers of its
-    period; the zero-filled weekly totals then come from a left join with
-    the order aggregate, which has rows only for weeks with orders. Rows
-    grow with conversions times period length, never with customers times
-    the whole calendar.
+    period. Rows grow with conversions times period length, never with
+    customers times the whole calendar.
     """
     spark = conversions.sparkSession
     # One latest-load merge feeds both the first-order lookup and the weekly totals.
@@ -205,36 +200,35 @@ def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, date
     has_weeks = F.col("_lo").isNotNull() & F.col("_end").isNotNull() & (F.col("_lo") < F.col("_end"))
     conv = conv.where(has_weeks)
 
-    # Each customer's weekly order totals travel as one small map keyed by (customer key,
-    # week): at most one entry per calendar week and customer version. Joining it to the
-    # conversions by customer_id is the only shuffle; the period expansion happens after
-    # it, so the expanded ledger rows are never shuffled, and both windows find the rows
-    # already clustered by customer_id.
-    weekly = weekly_customer_orders(latest, dates)
+    # A customer's weeks with orders travel as one array: at most one entry per calendar
+    # week and customer version. It joins the conversions by customer_id. Each conversion
+    # keeps the weeks of its own period, and sees those of the customer's other
+    # conversions; both running sums are then sums over these short arrays. Weeks without
+    # orders are filled in last: the expanded rows are neither shuffled nor sorted.
+    weekly = weekly_customer_orders(latest, dates).join(numbered.withColumnRenamed("year_week", "order_week"), "order_week")
     measures = ["total_before_discounts", "total_discounts", "total_paid_in_week"]
-    cust = customers.select(F.col("sk_customer").alias("_sk"), F.col("customer_id").alias("_cid"))
-    maps = (weekly.join(cust, weekly["sk_customer"] == cust["_sk"], "inner")
-                  .groupBy(F.col("_cid").alias("customer_id"))
-                  .agg(F.map_from_entries(F.collect_list(F.struct(
-                      F.struct("sk_customer", "order_week").alias("k"),
-                      F.struct(*[F.col(c).cast(WEEK_MONEY).alias(c) for c in measures]).alias("v"))))
-                   .alias("_weeks")))
-    conv = conv.join(maps, "customer_id", "left")
-    expanded = (conv.withColumn("_idx", F.explode(F.sequence(F.col("_lo"), F.col("_end") - 1)))
-                    .join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
-                    .withColumn("week_counter", (F.col("_idx") - F.col("_lo") + 1).cast("int")))
-    week = F.element_at(F.col("_weeks"), F.struct(F.col("sk_customer"), F.col("order_week")))
-    rows = expanded.select(
-        *CONVERSION_COLUMNS, "week_counter", "order_week",
-        F.when(week.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("orders_placed"),
-        *[F.coalesce(week[c], F.lit(0).cast(WEEK_MONEY)).alias(c) for c in measures])
-    rows = rows.withColumn("conversion_cumulative_revenue", F.sum("total_paid_in_week").over(
-        Window.partitionBy("customer_id", "conversion_id").orderBy("order_week")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY))
-    rows = rows.withColumn("lifetime_cumulative_revenue", F.sum("total_paid_in_week").over(
-        Window.partitionBy("customer_id").orderBy("order_week", "conversion_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY))
-    return rows.select(*[F.col(c).cast(MONEY).alias(c) if c in measures else F.col(c) for c in LEDGER_COLUMNS])
+    cust = customers.select("sk_customer", "customer_id")
+    ordered = (weekly.join(cust, "sk_customer").groupBy("customer_id")
+                     .agg(F.collect_list(F.struct("sk_customer", "_idx", *measures)).alias("_ordered")))
+    conv = conv.join(ordered, "customer_id", "left")
+    inside = lambda w: (w["sk_customer"] == F.col("sk_customer")) & (w["_idx"] >= F.col("_lo")) & (w["_idx"] < F.col("_end"))
+    own = F.filter(F.coalesce("_ordered", F.array()), inside)
+    conv = conv.withColumn("_own", own).drop("_ordered")
+    paid = F.transform("_own", lambda w: F.struct(w["_idx"].alias("week"), F.col("conversion_id").alias("conversion"), w["total_paid_in_week"].alias("paid")))
+    conv = conv.withColumn("_all", F.flatten(F.collect_list(paid).over(Window.partitionBy("customer_id"))))
+
+    rows = (conv.withColumn("_idx", F.explode(F.sequence(F.col("_lo"), F.col("_end") - 1)))
+                .join(numbered.withColumnRenamed("year_week", "order_week"), "_idx"))
+    total = lambda weeks, value: F.aggregate(weeks, F.lit(0).cast(MONEY), lambda sum_, w: (sum_ + value(w)).cast(MONEY))
+    so_far = F.filter("_own", lambda w: w["_idx"] <= F.col("_idx"))
+    before = F.filter("_all", lambda w: (w["week"] < F.col("_idx")) | ((w["week"] == F.col("_idx")) & (w["conversion"] <= F.col("conversion_id"))))
+    rows = rows.withColumn("_week", F.get(F.filter("_own", lambda w: w["_idx"] == F.col("_idx")), F.lit(0)))
+    return rows.select(
+        *CONVERSION_COLUMNS, (F.col("_idx") - F.col("_lo") + 1).cast("int").alias("week_counter"), "order_week",
+        F.col("_week").isNotNull().cast("int").alias("orders_placed"),
+        *[F.coalesce(F.col("_week")[c], F.lit(0)).cast(MONEY).alias(c) for c in measures],
+        total(so_far, lambda w: w["total_paid_in_week"]).alias("conversion_cumulative_revenue"),
+        total(before, lambda w: w["paid"]).alias("lifetime_cumulative_revenue"))
 
 
 def cohort_retention(ledger_rows: DataFrame) -> DataFrame:
