@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from tessera.operators.latest import latest_per_key
 from tessera.operators.windows import bucketed_rank, next_strictly_later
 from tessera.session import new_run_dir
-from tessera.sources.sinks import publish_view, read_latest, upsert_latest, write_version
+from tessera.sources.sinks import publish_view, read_parts, upsert_parts, write_version
 from tessera.sources.tables import Tables
 
 MONEY = "decimal(38,2)"
 END_WEEK = "2024-W01"
+ORDERS_PER_PART = 5_000_000
 
 ORDER_COLUMNS = ["order_number", "fk_customer", "fk_product", "fk_order_date", "order_date", "unit_price",
                  "discount_value", "price_paid", "loaded_at"]
@@ -477,13 +478,21 @@ def run_current_customers(spark, data_dir):
     return current_customers(_t(spark, data_dir).customer_dimension)
 
 
+def upsert_orders(orders: DataFrame, table: str) -> list[str]:
+    """Merge order loads into a table keyed by order_number, in parts of ``ORDERS_PER_PART`` numbers; returns the parts written.
+
+    Order numbers rise with time, so a day's loads touch the newest parts and those of corrected orders.
+    """
+    return upsert_parts(orders, table, ["order_number"], ["loaded_at"], F.floor(F.col("order_number") / ORDERS_PER_PART))
+
+
 def run_latest_orders(spark, data_dir, out_dir: str | None = None):
     """Upsert the order loads into a table keyed by order_number; return the stored table."""
     out_dir = out_dir or new_run_dir(spark, "shop_orders_latest")
     table = f"{out_dir}/shop_orders_latest"
     orders = _t(spark, data_dir).shop_orders.select(*ORDER_COLUMNS)
-    version = upsert_latest(spark, table, orders, ["order_number"], ["loaded_at"])
-    return read_latest(spark, table, version)
+    upsert_orders(orders, table)
+    return read_parts(spark, table, orders.schema)
 
 
 def run_lifetime_summary(spark, data_dir):

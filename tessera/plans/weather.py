@@ -28,7 +28,7 @@ from tessera.functions.weather import (CURRENT_TABLE, FORECAST_TABLE, HISTORY_TA
 from tessera.operators.latest import latest_per_key
 from tessera.operators.nearest import nearest_on_sphere
 from tessera.session import new_run_dir, use_utc
-from tessera.sources.sinks import append_typed, cast_to_schema, read_latest, text_length_violations, upsert_latest
+from tessera.sources.sinks import append_typed, cast_to_schema, read_parts, text_length_violations, upsert_parts
 from tessera.sources.tables import read_table
 
 LOCATION = ["postal_code", "city", "province", "latitude", "longitude"]
@@ -201,10 +201,11 @@ def merged_history(responses: DataFrame) -> DataFrame:
     return merge_history(history_candidates(responses))
 
 
-def upsert_history(spark: SparkSession, responses: DataFrame, table_path: str) -> str:
-    """Merge new history readings into the keyed table; a reading is replaced only by a later poll."""
-    return upsert_latest(spark, table_path, history_candidates(responses), ["postal_code", "reading_at"],
-                         ["requested_at", "response_id"])
+def upsert_history(responses: DataFrame, table_path: str) -> DataFrame:
+    """Merge new history readings into the keyed table, kept by month, and return it; a reading is replaced only by a later poll."""
+    found = history_candidates(responses)
+    upsert_parts(found, table_path, ["postal_code", "reading_at"], ["requested_at", "response_id"], F.date_format("reading_at", "yyyy-MM"))
+    return read_parts(responses.sparkSession, table_path, found.schema)
 
 
 # ---------------------------------------------------------------- analyses
@@ -442,8 +443,7 @@ def run_response_rejects(spark, data_dir, out_dir: str | None = None):
 def run_history_merge(spark, data_dir, out_dir: str | None = None):
     out_dir = out_dir or new_run_dir(spark, "weather_history_merge")
     table = f"{out_dir}/weather_history_merged"
-    version = upsert_history(spark, responses_table(spark, data_dir), table)
-    return read_latest(spark, table, version).select(*MERGED_COLUMNS)
+    return upsert_history(responses_table(spark, data_dir), table).select(*MERGED_COLUMNS)
 
 
 def run_latest_current(spark, data_dir):

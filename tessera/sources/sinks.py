@@ -2,9 +2,9 @@
 
 Plain Parquet has no transactions, so a *replace* never deletes the old data:
 each run appends a new ``version=`` partition and readers take the newest one.
-An *upsert* reads the newest version, merges the new rows into it and writes
-the result as the next version. Both are safe to rerun and never remove a
-path handed in by the caller.
+An *upsert* keeps its table in parts, writes only the parts that the new rows
+change, and lists where each part now lies. Both are safe to rerun and never
+remove a path handed in by the caller.
 """
 
 from __future__ import annotations
@@ -65,19 +65,51 @@ def read_latest(spark: SparkSession, table_path: str, version: str | None = None
     return spark.read.option("basePath", table_path).parquet(f"{table_path}/{VERSION_COLUMN}={version}").drop(VERSION_COLUMN)
 
 
-def upsert_latest(spark: SparkSession, table_path: str, new_rows: DataFrame, keys: list[str],
-                  order: list[Column | str]) -> str:
-    """Merge ``new_rows`` into a keyed table; per key the greatest ``order`` wins.
+PART = "part"
 
-    Existing and new rows are unioned and reduced to one row per key with
-    ``max_by`` on the ordering struct, which aggregates map-side before the
-    shuffle. Re-running with the same or older rows yields the same table.
+
+def stored_parts(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """For a table kept in parts: the folder that holds each part's current rows. One entry per part."""
+    listed = read_latest(spark, f"{table_path}/parts")
+    return {} if listed is None else {row[PART]: row["stored"] for row in listed.collect()}
+
+
+def read_parts(spark: SparkSession, table_path: str, schema: StructType, parts: dict[str, str] | None = None) -> DataFrame:
+    """The current rows of a table kept in parts, or of the given ones only; no rows for a new table."""
+    parts = stored_parts(spark, table_path) if parts is None else parts
+    folders = [f"{table_path}/rows/{VERSION_COLUMN}={stored}/{PART}={part}" for part, stored in parts.items()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def upsert_parts(new_rows: DataFrame, table_path: str, keys: list[str], order: list[Column | str], part: Column) -> list[str]:
+    """Merge ``new_rows`` into a keyed table; per key the greatest ``order`` wins. Returns the parts written.
+
+    ``part`` is a number or a plain word that follows from the keys, such as a month, so
+    that a key always stays in its part. Only parts with a row that is new or later than
+    the stored one are written again; the files of all others stay as they are. Where
+    each part lies is listed last: a merge that was stopped leaves the table as it was.
+    Merges of one table follow each other.
     """
     from tessera.operators.latest import latest_per_key
 
-    current = read_latest(spark, table_path)
-    merged = new_rows if current is None else current.unionByName(new_rows.select(*current.columns))
-    return write_version(latest_per_key(merged, keys, order), table_path)
+    spark, schema = new_rows.sparkSession, new_rows.schema
+    rank = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+    in_part = F.coalesce(part.cast("string"), F.lit("none"))
+    batch = latest_per_key(new_rows, keys, order).withColumn(PART, in_part).checkpoint(eager=True)
+    before = stored_parts(spark, table_path)
+    met = {row[0]: before[row[0]] for row in batch.select(PART).distinct().collect() if row[0] in before}
+    stored = read_parts(spark, table_path, schema, met)
+    known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys], rank.alias("_known"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    news = batch.withColumn("_rank", rank).join(known, same, "left").where("_known is null or _rank > _known")
+    changed = sorted(row[0] for row in news.select(PART).distinct().collect())
+    if changed or not before:
+        old = read_parts(spark, table_path, schema, {p: met[p] for p in changed if p in met}).withColumn(PART, in_part)
+        merged = latest_per_key(old.unionByName(batch.where(F.col(PART).isin(changed))), keys, order)
+        version = write_version(merged.repartitionByRange(PART, *keys), f"{table_path}/rows", [PART])  # few files a part
+        parts = before | dict.fromkeys(changed, version)
+        write_version(spark.createDataFrame(list(parts.items()), f"{PART} string, stored string"), f"{table_path}/parts")
+    return changed
 
 
 def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:

@@ -4,9 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import customer360 as c360
-from tessera.sources.sinks import read_latest, upsert_latest
+from tessera.sources.sinks import read_parts, upsert_parts
 
 
 def day(n: int) -> dt.date:
@@ -89,15 +90,29 @@ def test_latest_load_wins_and_upsert_is_idempotent(spark, star, scratch):
     older = orders.limit(1).selectExpr(*[c if c != "loaded_at" else "loaded_at - INTERVAL 1 DAY AS loaded_at"
                                          for c in orders.columns])
     table = f"{scratch}/orders_latest"
-    upsert_latest(spark, table, orders, ["order_number"], ["loaded_at"])
-    first = sorted(map(tuple, read_latest(spark, table).collect()))
-    upsert_latest(spark, table, orders.unionByName(older), ["order_number"], ["loaded_at"])
-    assert sorted(map(tuple, read_latest(spark, table).collect())) == first
-    upsert_latest(spark, table, later, ["order_number"], ["loaded_at"])
-    now = {r.order_number: r.price_paid for r in read_latest(spark, table).collect()}
+    stored = lambda: read_parts(spark, table, orders.schema).collect()
+    assert c360.upsert_orders(orders, table) == ["0"]
+    first = sorted(map(tuple, stored()))
+    assert c360.upsert_orders(orders.unionByName(older), table) == []
+    assert sorted(map(tuple, stored())) == first
+    assert c360.upsert_orders(later, table) == ["0"]
+    now = {r.order_number: r.price_paid for r in stored()}
     assert len(now) == len(first) and now[later.first().order_number] == Decimal("1.00")
 
 
+def test_a_merge_leaves_the_files_of_other_parts(spark, scratch):
+    frame = lambda *rows: spark.createDataFrame(rows, "id long, at int, value string")
+    merge = lambda *rows: upsert_parts(frame(*rows), scratch, ["id"], ["at"], F.floor(F.col("id") / 10))
+    rows = lambda: sorted(map(tuple, read_parts(spark, scratch, frame((1, 1, "")).schema).collect()), key=str)
+    files = lambda part: {f for f in read_parts(spark, scratch, frame((1, 1, "")).schema).inputFiles() if f"part={part}/" in f}
+    assert upsert_parts(frame((1, 1, "a")).limit(0), scratch, ["id"], ["at"], F.col("id")) == [] and rows() == []
+    assert merge((1, 1, "a"), (11, 1, "b"), (12, 1, "c"), (None, 1, "d")) == ["0", "1", "none"]
+    before = files(0)
+    assert merge((11, 2, "e"), (11, 2, "e"), (25, 1, None), (1, 1, "a"), (None, 0, "old")) == ["1", "2"]
+    assert before and files(0) == before
+    assert rows() == sorted([(1, 1, "a"), (11, 2, "e"), (12, 1, "c"), (25, 1, None), (None, 1, "d")], key=str)
+
+
 def test_order_gaps_and_consistency(star):
     conversions, customers, orders, _, _ = star
     gaps = {r.order_number: (r.previous_order_date, r.days_since_previous)

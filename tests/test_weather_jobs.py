@@ -90,10 +90,8 @@ def test_history_merge_latest_poll_wins_and_is_idempotent(spark, scratch):
     early = response(1, "history", {"list": [reading(1719788400, temp=280.0)]}, requested=RUN)
     late = response(2, "history", {"list": [reading(1719788400, temp=290.0)]}, requested=RUN + dt.timedelta(hours=1))
     table = f"{scratch}/merged"
-    weather.upsert_history(spark, frame(spark, [late, late]), table)
-    weather.upsert_history(spark, frame(spark, [early]), table)
-    from tessera.sources.sinks import read_latest
-    rows = read_latest(spark, table).collect()
+    weather.upsert_history(frame(spark, [late, late]), table)
+    rows = weather.upsert_history(frame(spark, [early]), table).collect()
     assert len(rows) == 1 and rows[0].response_id == 2 and rows[0].temperature == Decimal("16.85")
 
 
