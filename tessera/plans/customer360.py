@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.operators.latest import latest_per_key
 from tessera.operators.windows import bucketed_rank, next_strictly_later
 from tessera.session import new_run_dir
-from tessera.sources.sinks import publish_view, read_parts, upsert_parts, write_version
+from tessera.sources.sinks import publish_view, read_latest, read_parts, upsert_parts, write_version
 from tessera.sources.tables import Tables
 
 MONEY = "decimal(38,2)"
@@ -594,3 +594,33 @@ def rfm_segments(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def run_rfm_segments(spark, data_dir):
     t = _t(spark, data_dir)
     return rfm_segments(t.shop_orders, t.customer_dimension)
+
+
+def due_conversions(orders: DataFrame, customers: DataFrame, gap_days: int = REACTIVATION_HORIZON_DAYS) -> DataFrame:
+    """The conversions that the orders call for: a customer's first order day, and each after more than ``gap_days`` without one.
+
+    Orders are reduced to order days before the join and the window, so a hot
+    account counts for no more days than the calendar has.
+    """
+    days = latest_orders(orders, ["fk_customer", "order_date"]).select("fk_customer", "order_date").distinct()
+    days = days.join(customers.select(F.col("sk_customer").alias("fk_customer"), "customer_id"), "fk_customer").select("customer_id", "order_date").distinct()
+    before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    kind = F.when(before.isNull(), "acquisition").when(F.datediff("order_date", before) > gap_days, "reactivation")
+    return days.select("customer_id", F.col("order_date").alias("conversion_date"), kind.alias("due_type")).where("due_type is not null")
+
+
+def compare_conversions(due: DataFrame, conversions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer and day with a due or recorded conversion: the due type, how many are recorded, and what is wrong."""
+    known = conversions.join(customers.select(F.col("sk_customer").alias("fk_customer"), "customer_id"), "fk_customer")
+    recorded = known.groupBy("customer_id", "conversion_date").agg(F.count("*").alias("_n"), F.max(F.lower(F.trim("conversion_type"))).alias("_type"))
+    n = F.coalesce("_n", F.lit(0))
+    finding = (F.when(F.col("due_type").isNull(), "unfounded").when(n == 0, "missing").when(n > 1, "repeated")
+                .when(~F.col("_type").eqNullSafe(F.col("due_type")), "type_differs").otherwise("agrees"))
+    return due.join(recorded, ["customer_id", "conversion_date"], "full").select("customer_id", "conversion_date", "due_type", n.cast("long").alias("recorded"), finding.alias("finding"))
+
+
+def run_conversion_rebuild(spark, data_dir, out_dir: str | None = None):
+    """Write the due conversions to ``conversions_due`` under ``out_dir``; return how the recorded ones compare with them."""
+    t, table = _t(spark, data_dir), f"{out_dir or new_run_dir(spark, 'conversion_rebuild')}/conversions_due"
+    version = write_version(due_conversions(t.shop_orders, t.customer_dimension), table)
+    return compare_conversions(read_latest(spark, table, version), t.conversions, t.customer_dimension)

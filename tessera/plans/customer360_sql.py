@@ -133,3 +133,25 @@ FROM r
 LEFT JOIN prev ON prev.fk_customer = r.fk_customer AND prev.conversion_date = r.conversion_date
 LEFT JOIN nxt ON nxt.fk_customer = r.fk_customer AND nxt.conversion_date = r.conversion_date
 """
+
+CONVERSION_REBUILD = """
+WITH days AS (
+    SELECT DISTINCT customer_id, order_date
+    FROM (SELECT order_number, arg_max(fk_customer, loaded_at) AS fk_customer, arg_max(order_date, loaded_at) AS order_date
+          FROM shop_orders GROUP BY order_number)
+    JOIN customer_dimension ON sk_customer = fk_customer),
+due AS (
+    SELECT customer_id, order_date AS conversion_date,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM days e WHERE e.customer_id = d.customer_id AND e.order_date < d.order_date) THEN 'acquisition'
+                ELSE 'reactivation' END AS due_type
+    FROM days d
+    WHERE NOT EXISTS (SELECT 1 FROM days e WHERE e.customer_id = d.customer_id
+                      AND e.order_date < d.order_date AND e.order_date >= d.order_date - 84)),
+recorded AS (
+    SELECT customer_id, conversion_date, count(*) AS n, min(lower(trim(conversion_type))) AS kind
+    FROM conversions JOIN customer_dimension ON sk_customer = fk_customer GROUP BY ALL)
+SELECT customer_id, conversion_date, due_type, coalesce(n, 0) AS recorded,
+       CASE WHEN due_type IS NULL THEN 'unfounded' WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'repeated'
+            WHEN kind IS DISTINCT FROM due_type THEN 'type_differs' ELSE 'agrees' END AS finding
+FROM due FULL JOIN recorded USING (customer_id, conversion_date)
+"""

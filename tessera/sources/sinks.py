@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.session import checkpoint_root
+
 VERSION_COLUMN = "version"
 
 
@@ -93,6 +95,7 @@ def upsert_parts(new_rows: DataFrame, table_path: str, keys: list[str], order: l
     from tessera.operators.latest import latest_per_key
 
     spark, schema = new_rows.sparkSession, new_rows.schema
+    checkpoint_root(spark)
     rank = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     in_part = F.coalesce(part.cast("string"), F.lit("none"))
     batch = latest_per_key(new_rows, keys, order).withColumn(PART, in_part).checkpoint(eager=True)

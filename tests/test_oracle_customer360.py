@@ -18,6 +18,7 @@ CASES = [
     (c360.run_schema_integrity, sql.SCHEMA_INTEGRITY),
     (c360.run_order_corrections, sql.ORDER_CORRECTIONS),
     (c360.run_reactivation_funnel, sql.REACTIVATION_FUNNEL),
+    (c360.run_conversion_rebuild, sql.CONVERSION_REBUILD),
 ]
 
 
