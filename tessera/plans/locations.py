@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.cover import choose_sites, nearest_site
 from tessera.session import new_run_dir
 from tessera.sources.sinks import write_version
 from tessera.sources.tables import read_table
@@ -62,3 +63,9 @@ def run_clean(spark, data_dir, out_dir: str | None = None):
     bad = with_clean_code(locations).where("not valid").select(F.col("raw_code").alias("postal_code"), *COLUMNS[1:])
     write_version(bad, f"{out_dir or new_run_dir(spark, 'locations')}/quarantine")
     return clean(locations)
+
+
+def run_poll_sites(spark, data_dir, radius_km: float = 10.0):
+    """Choose the locations to poll, so that each lies within ``radius_km`` of a polled one; return every location with its nearest."""
+    places = read_table(spark, data_dir, "postal_locations")
+    return nearest_site(places, choose_sites(places, radius_km).checkpoint(eager=True))
