@@ -218,18 +218,21 @@ def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, date
     paid = F.transform("_own", lambda w: F.struct(w["_idx"].alias("week"), F.col("conversion_id").alias("conversion"), w["total_paid_in_week"].alias("paid")))
     conv = conv.withColumn("_all", F.flatten(F.collect_list(paid).over(Window.partitionBy("customer_id"))))
 
-    rows = (conv.withColumn("_idx", F.explode(F.sequence(F.col("_lo"), F.col("_end") - 1)))
-                .join(numbered.withColumnRenamed("year_week", "order_week"), "_idx"))
     total = lambda weeks, value: F.aggregate(weeks, F.lit(0).cast(MONEY), lambda sum_, w: (sum_ + value(w)).cast(MONEY))
-    so_far = F.filter("_own", lambda w: w["_idx"] <= F.col("_idx"))
-    before = F.filter("_all", lambda w: (w["week"] < F.col("_idx")) | ((w["week"] == F.col("_idx")) & (w["conversion"] <= F.col("conversion_id"))))
-    rows = rows.withColumn("_week", F.get(F.filter("_own", lambda w: w["_idx"] == F.col("_idx")), F.lit(0)))
+
+    def in_week(i):
+        so_far = F.filter("_own", lambda w: w["_idx"] <= i)
+        before = F.filter("_all", lambda w: (w["week"] < i) | ((w["week"] == i) & (w["conversion"] <= F.col("conversion_id"))))
+        return F.struct(i.alias("_idx"), F.get(F.filter("_own", lambda w: w["_idx"] == i), F.lit(0)).alias("_week"),
+                        total(so_far, lambda w: w["total_paid_in_week"]).alias("_conversion"), total(before, lambda w: w["paid"]).alias("_lifetime"))
+
+    rows = conv.select(*CONVERSION_COLUMNS, "_lo", F.explode(F.transform(F.sequence(F.col("_lo"), F.col("_end") - 1), in_week)).alias("_in"))
+    rows = rows.select("*", "_in.*").join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
     return rows.select(
         *CONVERSION_COLUMNS, (F.col("_idx") - F.col("_lo") + 1).cast("int").alias("week_counter"), "order_week",
         F.col("_week").isNotNull().cast("int").alias("orders_placed"),
         *[F.coalesce(F.col("_week")[c], F.lit(0)).cast(MONEY).alias(c) for c in measures],
-        total(so_far, lambda w: w["total_paid_in_week"]).alias("conversion_cumulative_revenue"),
-        total(before, lambda w: w["paid"]).alias("lifetime_cumulative_revenue"))
+        F.col("_conversion").alias("conversion_cumulative_revenue"), F.col("_lifetime").alias("lifetime_cumulative_revenue"))
 
 
 def cohort_retention(ledger_rows: DataFrame) -> DataFrame:

@@ -78,12 +78,12 @@ def close_quarter(tables: Tables, folder: str, quarter: dt.date, end_week: str =
     old_orders = read_parts(spark, f"{folder}/orders", new_orders.schema)
     whom = _concerned(new_orders, old_orders, conversions, quarter, tables.customer_dimension).checkpoint(eager=True)
 
-    customers = tables.customer_dimension.join(whom, "customer_id", "left_semi")
+    customers = tables.customer_dimension.join(whom, "customer_id", "left_semi").checkpoint(eager=True)
     keys = customers.select(F.col("sk_customer").alias("fk_customer"))
-    theirs = conversions.join(keys, "fk_customer", "left_semi")
+    theirs = conversions.join(keys, "fk_customer", "left_semi").checkpoint(eager=True)
     # Their own orders, and those that their conversions name, whoever placed them.
-    orders = latest_orders(old_orders.unionByName(new_orders))
-    needed = orders.join(keys, "fk_customer", "left_semi").unionByName(orders.join(theirs, "order_number", "left_semi"))
+    orders = latest_orders(old_orders.unionByName(new_orders)).checkpoint(eager=True)
+    needed = orders.join(keys, "fk_customer", "left_semi").unionByName(orders.join(theirs, "order_number", "left_semi")).checkpoint(eager=True)
     rows = ledger(theirs, customers, needed, tables.date_dimension, tables.product_dimension, end_week)
     version = write_version(rows, f"{folder}/ledger")
 
