@@ -82,7 +82,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     a, b = placed.alias("a"), placed.alias("b")
     apart = F.col("a.counts").bitwiseXOR(F.col("b.counts"))
     differ = sum((F.when(apart.bitwiseAND(signed(m)) != 0, 1 << s).otherwise(0) for s, m in enumerate(masks)), F.lit(0))
-    return a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.place") == F.col("b.place")) & (F.col("a.bits") < F.col("b.bits"))
+    # Spark measures the fingerprints, not their many cells, and would broadcast those
+    return a.hint("merge").join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.place") == F.col("b.place")) & (F.col("a.bits") < F.col("b.bits"))
                   & (F.bit_count(apart) <= max_bits) & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_bits)
                   & (differ.bitwiseAND(F.col("a.passed")) == F.col("a.passed"))).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
 
