@@ -46,6 +46,13 @@ def test_close_pairs_are_those_of_brute_force(spark):
     assert simhash.close_pairs(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).count() == len(expected)
 
 
+def test_cells_are_never_broadcast(spark, scratch):
+    spark.range(100).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{scratch}/prints")
+    prints = spark.read.parquet(f"{scratch}/prints")
+    plan = simhash.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = random.Random(2)
     pairs = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(7, 7), (300, 301), (301, 300)]
