@@ -129,7 +129,8 @@ def near_words(counts: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
         release_memory()
 
     around = words.select("word", "n").mapInArrow(surround, "word string, n long, key long")
-    pairs = around.join(words.toDF("near", "near_n", "key"), "key").where("word != near")
+    # Spark measures the words, not their many neighbours, and would broadcast those
+    pairs = around.hint("merge").join(words.toDF("near", "near_n", "key"), "key").where("word != near")
     return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
 
 

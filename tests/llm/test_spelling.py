@@ -46,6 +46,12 @@ def test_equals_comparing_all_words(spark, symbols):
     assert {r.word: (r.n, r.n_near, r.form, r.form_n, r.root) for r in found} == plain(counts) and len(found) == len(counts)
 
 
+def test_neighbours_are_never_broadcast(spark):
+    near = spelling.near_words(spark.createDataFrame([("apple", 9), ("aple", 3)], "word string, n long"))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_parts_of_a_text_keep_words_whole():
     text = "é one two  threefour 5 six, " * 20
     parts = list(spelling.text_parts(text, size=7))
