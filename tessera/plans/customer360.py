@@ -226,8 +226,13 @@ def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, date
         return F.struct(i.alias("_idx"), F.get(F.filter("_own", lambda w: w["_idx"] == i), F.lit(0)).alias("_week"),
                         total(so_far, lambda w: w["total_paid_in_week"]).alias("_conversion"), total(before, lambda w: w["paid"]).alias("_lifetime"))
 
-    rows = conv.select(*CONVERSION_COLUMNS, "_lo", F.explode(F.transform(F.sequence(F.col("_lo"), F.col("_end") - 1), in_week)).alias("_in"))
-    rows = rows.select("*", "_in.*").join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
+    # The sums change only in a week with orders and in the one after it, so they are taken there and hold until the next such week.
+    weeks_paid = F.transform("_all", lambda w: w["week"])
+    turns = F.filter(F.concat(weeks_paid, F.transform(weeks_paid, lambda i: i + 1)), lambda i: (i > F.col("_lo")) & (i < F.col("_end")))
+    conv = conv.withColumn("_turns", F.array_sort(F.array_distinct(F.concat(F.array("_lo"), turns))))
+    spans = F.transform("_turns", lambda i, k: F.struct(in_week(i).alias("at"), F.coalesce(F.get("_turns", k + 1), F.col("_end")).alias("until")))
+    rows = conv.select(*CONVERSION_COLUMNS, "_lo", F.explode(spans).alias("_in")).select(*CONVERSION_COLUMNS, "_lo", "_in.until", "_in.at.*")
+    rows = rows.withColumn("_idx", F.explode(F.sequence(F.col("_idx"), F.col("until") - 1))).join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
     return rows.select(
         *CONVERSION_COLUMNS, (F.col("_idx") - F.col("_lo") + 1).cast("int").alias("week_counter"), "order_week",
         F.col("_week").isNotNull().cast("int").alias("orders_placed"),
