@@ -3,7 +3,7 @@
 Each step points the neighbours of a node at the smallest of them, found by a
 grouped minimum (combined before the shuffle, so a node with very many links is
 no burden) and joined back. The number of steps grows with the logarithm of the
-largest component; links never leave the executors.
+largest component; links never leave the executors, so no join may broadcast them.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ def components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (both.join(_low(both), "u").where("v > u")
+        large = (both.hint("merge").join(_low(both), "u").where("v > u")
                  .select(F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct())
         low = _low(large)
-        stars = stored(large.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        stars = stored(large.hint("merge").join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                        .unionByName(low.withColumnRenamed("low", "v")).distinct(), "links")
         now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == seen or now[0] == 0:

@@ -94,15 +94,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     Documents are linked if their fingerprints differ in at most ``max_bits``
     bits. Copies share a fingerprint and are compared as one. Every row gives
     one row; a null id is never the smallest unless no other is in reach.
+    No join is left to be broadcast: files of fingerprints are far smaller than
+    their rows in memory, and there is one row per document.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     reach = components(close_pairs(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    linked = reach.join(first, "fingerprint")
+    linked = reach.hint("merge").join(first, "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest"))
-    classes = first.join(linked.join(smallest, "root").select("fingerprint", "smallest"), "fingerprint", "left")
+    classes = first.hint("merge").join(linked.hint("merge").join(smallest, "root").select("fingerprint", "smallest"), "fingerprint", "left")
     classes = classes.select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id"))
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.hint("merge").join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tessera.llm import links, simhash
+from tessera.llm import links, simhash, tables
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -53,6 +53,20 @@ def test_cells_are_never_broadcast(spark, scratch):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_documents_and_links_are_never_broadcast(spark, scratch, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    spark.createDataFrame([(i, " ".join(words[: 60 - i % 3])) for i in range(30)], "doc_id long, text string").write.parquet(f"{scratch}/docs")
+    plans, plan = [], lambda df: df._jdf.queryExecution().executedPlan().toString()
+
+    def noted(df, name):
+        plans.append(plan(df))
+        return tables.stored(df, name)
+
+    monkeypatch.setattr(links, "stored", noted)
+    plans.append(plan(simhash.near_duplicates(spark.read.parquet(f"{scratch}/docs"))))
+    assert sum("SortMergeJoin" in p for p in plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = random.Random(2)
     pairs = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(7, 7), (300, 301), (301, 300)]
