@@ -20,6 +20,8 @@ from tessera.llm.tables import stored
 
 #: Bits of a filter per key, and the most bits it may have (32 MB); a fuller filter only lets more rows through.
 FILTER_BITS, MOST_FILTER_BITS = 16, 1 << 28
+#: A table arrives in so many pieces, each fetched by a job of its own.
+PIECES = 8
 #: A key sets three bits of one 64-bit word; these are the places in the key that say which.
 MARKS = (0, 28, 34)
 BUCKETS = 1 << 16
@@ -42,7 +44,7 @@ class KeyFilter:
                 yield pa.RecordBatch.from_arrays([pa.array([x.to_numpy(False).tobytes()], pa.binary()) for x in batch.columns], names=["word", "set"])
 
         self.table = np.zeros(max(1, self.bits // 64), np.uint64)
-        for row in words.mapInArrow(pack, "word binary, set binary").toLocalIterator():
+        for row in words.mapInArrow(pack, "word binary, set binary").repartition(PIECES).toLocalIterator():
             self.table[np.frombuffer(row.word, np.int32)] = np.frombuffer(row.set, np.uint64)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
