@@ -24,6 +24,8 @@ from tessera.sources.tables import read_table
 DAYS = 84
 #: Orders are counted over these many days before a cut date.
 SPANS = (28, 84, 365)
+#: Order days times cut dates that one task works on.
+ROWS_PER_TASK = 1_000_000
 FEATURES = ["recency", "orders", "known_days", *[f"orders_{span}" for span in SPANS]]
 
 
@@ -57,11 +59,15 @@ def predict_reorders(days: DataFrame, as_of: dt.date | None = None, horizon: int
     """
     days = days if as_of is None else days.where(F.col("order_date") <= F.lit(as_of))
     days = days.checkpoint(eager=True)
-    first, last = days.agg(F.min("order_date"), F.max("order_date")).first()
+    first, last, n = days.agg(F.min("order_date"), F.max("order_date"), F.count("*")).first()
     if first is None:
         return days.select("customer_id", F.lit(None).cast("double").alias("reorder_probability"))
     last = as_of or last
     cuts = [last - dt.timedelta(days=horizon * k) for k in range(1, (last - first).days // horizon + 1)]
+    # Spark sizes tasks by the order days, which the cut dates multiply.
+    tasks = -(-n * (len(cuts) + 1) // ROWS_PER_TASK)
+    if tasks > 1:
+        days = days.repartition(tasks, "customer_id")
     now = snapshots(days, [last], horizon)
     if not cuts:
         return now.select("customer_id", F.lit(0.5).alias("reorder_probability"))

@@ -41,3 +41,13 @@ def test_short_and_empty_histories(spark):
     days = spark.createDataFrame([(1, dt.date(2024, 1, 1), 1), (2, dt.date(2024, 1, 9), 1)], "customer_id long, order_date date, orders long")
     assert sorted(map(tuple, reorder.predict_reorders(days).collect())) == [(1, 0.5), (2, 0.5)]
     assert reorder.predict_reorders(days.limit(0)).count() == 0
+
+
+def test_tasks_stay_small_however_long_the_history(spark, monkeypatch):
+    start, made, plain = dt.date(2022, 1, 1), [], reorder.snapshots
+    days = spark.createDataFrame([(c, start + dt.timedelta(days=40 * k + c % 30), 1) for c in range(200) for k in range(20)], "customer_id long, order_date date, orders long")
+    monkeypatch.setattr(reorder, "ROWS_PER_TASK", 4000, raising=False)
+    monkeypatch.setattr(reorder, "snapshots", lambda *a: made.append(plain(*a)) or made[-1])
+    assert reorder.predict_reorders(days.coalesce(1)).count() == 200
+    per_task = [r["count"] for r in made[-1].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) > 1600 and max(per_task) < 600
