@@ -80,6 +80,10 @@ def current_customers(customers: DataFrame) -> DataFrame:
                           [F.col("valid_to").isNull(), "valid_from", "sk_customer"])
 
 
+# Of distinct weeks: their labels in text order, about 52 a year.
+CALENDAR = "sort_array(collect_list(struct(year_week))).year_week"
+
+WEEKLY_MEASURES = ["total_before_discounts", "total_discounts", "total_paid_in_week"]
 WEEKLY_ORDER_COLUMNS = ["fk_customer", "fk_order_date", "unit_price", "discount_value", "price_paid"]
 
 
@@ -167,77 +171,85 @@ def weekly_history(customers: DataFrame, orders: DataFrame, dates: DataFrame) ->
         *[F.coalesce(week[c], F.lit(0)).cast(MONEY).alias(c) for c in measures])
 
 
-def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, dates: DataFrame,
-           products: DataFrame, end_week: str = END_WEEK) -> DataFrame:
-    """One row per conversion and calendar week of its period, with weekly and cumulative revenue.
+def ledger_periods(conversions: DataFrame, customers: DataFrame, orders: DataFrame, dates: DataFrame,
+                   products: DataFrame, end_week: str = END_WEEK) -> DataFrame:
+    """The ledger with one row per conversion, whose ``totals`` hold the revenue of its period.
 
     A conversion's period runs from its week up to (not including) the next
-    conversion's week, or ``end_week``. Rather than building every
-    customer-by-week pair and filtering it, weeks are numbered in label
-    order and each conversion expands to exactly the week numbers of its
-    period. Rows grow with conversions times period length, never with
-    customers times the whole calendar.
+    conversion's week, or ``end_week``. Revenue only changes in weeks with
+    orders, so ``totals`` has an entry for each of these and for the first
+    week. It holds for the weeks ``since`` to ``until``, counted from 1 in the
+    conversion's week; ``ordered`` has the week ``since`` and what was ordered
+    in it, and is NULL if nothing was.
+    ``weekly_rows`` turns this into one row per week.
     """
-    spark = conversions.sparkSession
     # One latest-load merge feeds both the first-order lookup and the weekly totals.
     latest = latest_orders(orders)
     conv = conversions_enriched(conversions, customers, orders, dates, products, keep_customer_key=True,
                                 orders_latest=latest)
     conv = conv.where(F.col("sk_customer").isNotNull())
 
-    # Week numbers 0..W-1 in text order; W is the calendar's week count (fixed and small).
+    # A week's number is its place in the calendar, from 0.
     weeks = distinct_weeks(dates)
-    numbered = numbered_weeks(dates)
-    # Index of the first week label >= end_week: a count over the fixed calendar, one scalar.
-    end_idx = weeks.where(F.col("year_week") < F.lit(end_week)).count()
-
-    lo = numbered.select(F.col("year_week").alias("_lo_week"), F.col("_idx").alias("_lo"))
-    hi = numbered.select(F.col("year_week").alias("_hi_week"), F.col("_idx").alias("_hi"))
-    conv = (conv.join(lo, conv["conversion_week"] == lo["_lo_week"], "left")
-                .join(hi, conv["next_conversion_week"] == hi["_hi_week"], "left"))
-    # A next week outside the calendar still bounds the period by label order.
-    conv = conv.withColumn("_end", F.when(F.col("next_conversion_week").isNull(), F.lit(end_idx))
-                           .otherwise(F.col("_hi")))
-    has_weeks = F.col("_lo").isNotNull() & F.col("_end").isNotNull() & (F.col("_lo") < F.col("_end"))
-    conv = conv.where(has_weeks)
+    calendar = weeks.agg(F.expr(CALENDAR)).scalar()
+    end = weeks.where(F.col("year_week") < F.lit(end_week)).agg(F.count("*").cast("int")).scalar()
+    number = lambda week: (F.array_position(calendar, F.col(week)) - 1).cast("int")
+    conv = conv.withColumn("_lo", number("conversion_week"))
+    conv = conv.withColumn("_end", F.when(F.col("next_conversion_week").isNull(), end).otherwise(number("next_conversion_week")))
+    conv = conv.where(F.col("_lo") < F.col("_end"))
 
     # A customer's weeks with orders travel as one array: at most one entry per calendar
     # week and customer version. It joins the conversions by customer_id. Each conversion
     # keeps the weeks of its own period, and sees those of the customer's other
-    # conversions; both running sums are then sums over these short arrays. Weeks without
-    # orders are filled in last: the expanded rows are neither shuffled nor sorted.
-    weekly = weekly_customer_orders(latest, dates).join(numbered.withColumnRenamed("year_week", "order_week"), "order_week")
-    measures = ["total_before_discounts", "total_discounts", "total_paid_in_week"]
+    # conversions; both running sums are then sums over these short arrays.
+    weekly = weekly_customer_orders(latest, dates).where("order_week is not null").withColumn("_idx", number("order_week"))
     cust = customers.select("sk_customer", "customer_id")
     ordered = (weekly.join(cust, "sk_customer").groupBy("customer_id")
-                     .agg(F.collect_list(F.struct("sk_customer", "_idx", *measures)).alias("_ordered")))
+                     .agg(F.collect_list(F.struct("sk_customer", "_idx", F.struct("order_week", *WEEKLY_MEASURES).alias("ordered"))).alias("_ordered")))
     conv = conv.join(ordered, "customer_id", "left")
     inside = lambda w: (w["sk_customer"] == F.col("sk_customer")) & (w["_idx"] >= F.col("_lo")) & (w["_idx"] < F.col("_end"))
-    own = F.filter(F.coalesce("_ordered", F.array()), inside)
-    conv = conv.withColumn("_own", own).drop("_ordered")
-    paid = F.transform("_own", lambda w: F.struct(w["_idx"].alias("week"), F.col("conversion_id").alias("conversion"), w["total_paid_in_week"].alias("paid")))
+    conv = conv.withColumn("_own", F.filter(F.coalesce("_ordered", F.array()), inside)).drop("_ordered")
+    paid = F.transform("_own", lambda w: F.struct(w["_idx"].alias("week"), F.col("conversion_id").alias("conversion"), w["ordered"]["total_paid_in_week"].alias("paid")))
     conv = conv.withColumn("_all", F.flatten(F.collect_list(paid).over(Window.partitionBy("customer_id"))))
+    # Within a week, what later conversions bring in counts from the next week on.
+    counts_from = lambda w: w["week"] + (w["conversion"] > F.col("conversion_id")).cast("int")
+    conv = conv.withColumn("_all", F.transform("_all", lambda w: F.struct(counts_from(w).alias("week"), w["paid"])))
 
-    total = lambda weeks, value: F.aggregate(weeks, F.lit(0).cast(MONEY), lambda sum_, w: (sum_ + value(w)).cast(MONEY))
-
-    def in_week(i):
-        so_far = F.filter("_own", lambda w: w["_idx"] <= i)
-        before = F.filter("_all", lambda w: (w["week"] < i) | ((w["week"] == i) & (w["conversion"] <= F.col("conversion_id"))))
-        return F.struct(i.alias("_idx"), F.get(F.filter("_own", lambda w: w["_idx"] == i), F.lit(0)).alias("_week"),
-                        total(so_far, lambda w: w["total_paid_in_week"]).alias("_conversion"), total(before, lambda w: w["paid"]).alias("_lifetime"))
+    def total(weeks, week, value, last):
+        return F.aggregate(weeks, F.lit(0).cast(MONEY), lambda sum_, w: F.when(w[week] <= last, (sum_ + value(w)).cast(MONEY)).otherwise(sum_))
 
-    # The sums change only in a week with orders and in the one after it, so they are taken there and hold until the next such week.
-    weeks_paid = F.transform("_all", lambda w: w["week"])
-    turns = F.filter(F.concat(weeks_paid, F.transform(weeks_paid, lambda i: i + 1)), lambda i: (i > F.col("_lo")) & (i < F.col("_end")))
+    turns = F.filter(F.transform("_all", lambda w: w["week"]), lambda i: (i > F.col("_lo")) & (i < F.col("_end")))
     conv = conv.withColumn("_turns", F.array_sort(F.array_distinct(F.concat(F.array("_lo"), turns))))
-    spans = F.transform("_turns", lambda i, k: F.struct(in_week(i).alias("at"), F.coalesce(F.get("_turns", k + 1), F.col("_end")).alias("until")))
-    rows = conv.select(*CONVERSION_COLUMNS, "_lo", F.explode(spans).alias("_in")).select(*CONVERSION_COLUMNS, "_lo", "_in.until", "_in.at.*")
-    rows = rows.withColumn("_idx", F.explode(F.sequence(F.col("_idx"), F.col("until") - 1))).join(numbered.withColumnRenamed("year_week", "order_week"), "_idx")
-    return rows.select(
-        *CONVERSION_COLUMNS, (F.col("_idx") - F.col("_lo") + 1).cast("int").alias("week_counter"), "order_week",
-        F.col("_week").isNotNull().cast("int").alias("orders_placed"),
-        *[F.coalesce(F.col("_week")[c], F.lit(0)).cast(MONEY).alias(c) for c in measures],
-        F.col("_conversion").alias("conversion_cumulative_revenue"), F.col("_lifetime").alias("lifetime_cumulative_revenue"))
+    totals = F.transform("_turns", lambda i, k: F.struct(
+        (i - F.col("_lo") + 1).alias("since"), (F.coalesce(F.get("_turns", k + 1), F.col("_end")) - F.col("_lo")).alias("until"),
+        F.get(F.filter("_own", lambda w: w["_idx"] == i), F.lit(0))["ordered"].alias("ordered"),
+        total("_own", "_idx", lambda w: w["ordered"]["total_paid_in_week"], i).alias("conversion_cumulative_revenue"),
+        total("_all", "week", lambda w: w["paid"], i).alias("lifetime_cumulative_revenue")))
+    return conv.select(*CONVERSION_COLUMNS, totals.alias("totals"))
+
+
+def weekly_rows(periods: str, dates: str) -> str:
+    """SQL for the ledger's rows, one per conversion and week, from relations like ``ledger_periods`` and the calendar."""
+    calendar = f"(SELECT {CALENDAR} FROM (SELECT DISTINCT year_week FROM {dates}))"
+    measures = [f"CAST(IF(week_counter = since, coalesce(ordered.{m}, 0), 0) AS {MONEY}) AS {m}" for m in WEEKLY_MEASURES]
+    return f"""
+        SELECT {", ".join(CONVERSION_COLUMNS)}, week_counter, {calendar}[first_week + week_counter - 2] AS order_week,
+               CAST(week_counter = since AND ordered IS NOT NULL AS int) AS orders_placed, {", ".join(measures)},
+               conversion_cumulative_revenue, lifetime_cumulative_revenue
+        FROM (SELECT *, explode(sequence(since, until)) AS week_counter
+              FROM (SELECT *, CAST(array_position({calendar}, conversion_week) AS int) AS first_week, inline(totals) FROM {periods}))"""
+
+
+def ledger(conversions: DataFrame, customers: DataFrame, orders: DataFrame, dates: DataFrame,
+           products: DataFrame, end_week: str = END_WEEK) -> DataFrame:
+    """One row per conversion and calendar week of its period, with weekly and cumulative revenue.
+
+    Rows grow with conversions times period length, never with customers
+    times the whole calendar. Weeks without orders are filled in last: the
+    expanded rows are neither shuffled nor sorted.
+    """
+    periods = ledger_periods(conversions, customers, orders, dates, products, end_week)
+    return conversions.sparkSession.sql(weekly_rows("{periods}", "{dates}"), periods=periods, dates=dates)
 
 
 def cohort_retention(ledger_rows: DataFrame) -> DataFrame:

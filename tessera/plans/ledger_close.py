@@ -5,13 +5,16 @@ out the ledger anew only for customers whom these concern, and adds their rows t
 those of earlier closes, which stay as they are. In one folder:
 
 - ``orders`` has every order in its latest load;
-- ``ledger`` has the rows that each close wrote, by ``version``;
+- ``ledger`` has the conversions that each close worked out, by ``version``: one row each, with
+  the totals wherever they change;
 - ``customers`` says which customers a version ``covered``: a customer's rows are those
   of the newest version that did. It is written after the rows, so what a stopped
   close left behind is never read;
 - ``changes`` has the report of each close.
 
-The published view joins ``ledger`` and ``customers`` when it is read.
+The published view joins ``ledger`` and ``customers`` when it is read, and gives one row per
+conversion and week. Most of these rows lie in weeks without orders and repeat the totals
+before them, up to the end of the calendar, so closes do not store them.
 """
 
 from __future__ import annotations
@@ -23,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.latest import latest_per_key
-from tessera.plans.customer360 import END_WEEK, LEDGER_COLUMNS, MONEY, ORDER_COLUMNS, latest_orders, ledger, upsert_orders
+from tessera.plans.customer360 import END_WEEK, MONEY, ORDER_COLUMNS, ledger_periods, upsert_orders, weekly_rows
 from tessera.session import checkpoint_root, new_run_dir, use_utc
 from tessera.sources.sinks import VERSION_COLUMN, latest_version, read_latest, read_parts, write_version
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, table_path
 
 CHANGES = "quarter date, order_week string, paid_before decimal(38,2), paid_after decimal(38,2)"
 
@@ -42,15 +45,21 @@ def quarters(orders: DataFrame, conversions: DataFrame) -> list[dt.date]:
     return sorted(row.quarter for row in found.collect())
 
 
-def publish_ledger(spark: SparkSession, folder: str) -> None:
-    """Publish the current rows of every customer as view ``customer360.customer360``."""
-    spark.sql("CREATE SCHEMA IF NOT EXISTS customer360")
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW customer360.customer360 AS
-        SELECT {", ".join(f"l.{c}" for c in LEDGER_COLUMNS)}
-        FROM parquet.`{folder}/ledger` l
+def _current(folder: str) -> str:
+    """SQL for the stored conversions of every customer, each from the newest version that covered them."""
+    return f"""
+        SELECT l.* FROM parquet.`{folder}/ledger` l
         JOIN (SELECT customer_id, max(covered) AS covered FROM parquet.`{folder}/customers` GROUP BY customer_id) c
-        ON l.customer_id = c.customer_id AND l.{VERSION_COLUMN} = c.covered""")
+        ON l.customer_id = c.customer_id AND l.{VERSION_COLUMN} = c.covered"""
+
+
+def publish_ledger(spark: SparkSession, folder: str, dates: str) -> None:
+    """Publish the current rows of every customer, one per conversion and week, as view ``customer360.customer360``.
+
+    ``dates`` is the path of the calendar, which names the weeks.
+    """
+    spark.sql("CREATE SCHEMA IF NOT EXISTS customer360")
+    spark.sql(f"CREATE OR REPLACE VIEW customer360.customer360 AS {weekly_rows(f'({_current(folder)})', f'parquet.`{dates}`')}")
 
 
 def _concerned(new_orders: DataFrame, old_orders: DataFrame, conversions: DataFrame, quarter: dt.date, customers: DataFrame) -> DataFrame:
@@ -78,21 +87,20 @@ def close_quarter(tables: Tables, folder: str, quarter: dt.date, end_week: str =
     old_orders = read_parts(spark, f"{folder}/orders", new_orders.schema)
     whom = _concerned(new_orders, old_orders, conversions, quarter, tables.customer_dimension).checkpoint(eager=True)
 
-    customers = tables.customer_dimension.join(whom, "customer_id", "left_semi").checkpoint(eager=True)
-    keys = customers.select(F.col("sk_customer").alias("fk_customer"))
-    theirs = conversions.join(keys, "fk_customer", "left_semi").checkpoint(eager=True)
-    # Their own orders, and those that their conversions name, whoever placed them.
-    orders = latest_orders(old_orders.unionByName(new_orders)).checkpoint(eager=True)
-    needed = orders.join(keys, "fk_customer", "left_semi").unionByName(orders.join(theirs, "order_number", "left_semi")).checkpoint(eager=True)
-    rows = ledger(theirs, customers, needed, tables.date_dimension, tables.product_dimension, end_week)
+    customers = tables.customer_dimension.join(whom, "customer_id", "left_semi")
+    theirs = conversions.join(customers.select(F.col("sk_customer").alias("fk_customer")), "fk_customer", "left_semi").checkpoint(eager=True)
+    # Stored orders of those who converted, and those that their conversions name, whoever placed them. Any of them may have been loaded again.
+    needed = [old_orders.join(theirs, key, "left_semi") for key in ("fk_customer", "order_number")]
+    rows = ledger_periods(theirs, customers, reduce(DataFrame.unionByName, needed, new_orders), tables.date_dimension, tables.product_dimension, end_week)
     version = write_version(rows, f"{folder}/ledger")
 
-    paid = lambda found, sign: found.select("order_week", (F.col("total_paid_in_week") * sign).cast(MONEY).alias("change"))
+    # Only weeks with orders have a paid total other than 0.
+    paid = lambda found, sign: found.select(F.inline("totals")).where("ordered is not null").select(
+        "ordered.order_week", (F.col("ordered.total_paid_in_week") * sign).cast(MONEY).alias("change"))
     change = paid(read_latest(spark, f"{folder}/ledger", version), 1)
     earlier = spark.createDataFrame([], CHANGES)
     if latest_version(spark, f"{folder}/customers"):
-        publish_ledger(spark, folder)
-        change = change.unionByName(paid(spark.table("customer360.customer360").join(whom, "customer_id", "left_semi"), -1))
+        change = change.unionByName(paid(spark.sql(_current(folder)).join(whom, "customer_id", "left_semi"), -1))
         earlier = changes(spark, folder).where(F.col("quarter") < F.lit(quarter))
     before = earlier.groupBy("order_week").agg(F.max_by("paid_after", "quarter").alias("before"))
     changed = change.groupBy("order_week").agg(F.sum("change").alias("change")).where("change != 0")
@@ -102,7 +110,7 @@ def close_quarter(tables: Tables, folder: str, quarter: dt.date, end_week: str =
     write_version(report, f"{folder}/changes")
     write_version(whom.withColumn("covered", F.lit(version)), f"{folder}/customers")
     upsert_orders(new_orders, f"{folder}/orders")
-    publish_ledger(spark, folder)
+    publish_ledger(spark, folder, table_path(tables.data_dir, "date_dimension"))
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:

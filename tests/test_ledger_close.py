@@ -45,3 +45,10 @@ def test_rows_of_customers_without_news_stay_and_a_close_can_be_repeated(spark,
     published, told = rows(spark.table("customer360.customer360")), {tuple(r) for r in ledger_close.changes(spark, scratch).collect()}
     ledger_close.close_quarter(tables, scratch, second)
     assert rows(spark.table("customer360.customer360")) == published and {tuple(r) for r in ledger_close.changes(spark, scratch).collect()} == told
+
+
+def test_closes_store_conversions_and_not_their_weeks(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    ledger_close.close_quarter(tables, scratch, ledger_close.quarters(tables.shop_orders, tables.conversions)[0])
+    stored, published = spark.read.parquet(f"{scratch}/ledger"), spark.table("customer360.customer360")
+    assert 0 < stored.count() == stored.select("conversion_id").distinct().count() < published.count() / 100
